@@ -11,8 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.operators import cleaning, facts
-from farelane.sources.trips import trip_records_in
+from farelane.operators import (
+    cleaning,
+    facts,
+    features,
+    profiling,
+    quality,
+    recommend,
+    volatility,
+    zones,
+)
+from farelane.sources.trips import taxi_zones_in, trip_records_in
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +119,120 @@ def shift_change_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and upper-quartile tip ratio per zone, hour and weekday."""
     return facts.tip_profile(_silver(spark, data_dir))
+
+
+def zone_demand_hourly_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly zone demand labelled with borough, zone and service zone."""
+    return zones.zone_demand_hourly_named(_silver(spark, data_dir), taxi_zones_in(spark, data_dir))
+
+
+def borough_trip_fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup date and pickup borough."""
+    return zones.borough_trip_fact_daily(_silver(spark, data_dir), taxi_zones_in(spark, data_dir))
+
+
+# Profiles and checks ------------------------------------------------------
+
+
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the raw trip table."""
+    return profiling.row_count(trip_records_in(spark, data_dir))
+
+
+def frequency_table(spark: SparkSession, data_dir: str, column: str = "PASSENGER_COUNT") -> DataFrame:
+    """Frequency of each bronze value of one column (passenger count by default)."""
+    return profiling.frequency_table(_bronze(spark, data_dir), column)
+
+
+def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and blank counts of every bronze column."""
+    return profiling.missing_value_profile(_bronze(spark, data_dir))
+
+
+def column_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency tables of the seven profiled silver columns, as one table."""
+    return profiling.column_frequency_report(_silver(spark, data_dir))
+
+
+def json_row_sample(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
+    """A repeatable sample of ``n`` bronze rows as JSON text."""
+    return profiling.json_row_sample(_bronze(spark, data_dir), n)
+
+
+def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows stored more than once, with their number of copies."""
+    return quality.duplicate_trip_rows(trip_records_in(spark, data_dir))
+
+
+def silver_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of suspicious silver rows that cleaning keeps."""
+    return quality.silver_anomaly_summary(_silver(spark, data_dir))
+
+
+def zone_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per zone id and role, checked against the zone lookup."""
+    return quality.zone_reference_check(trip_records_in(spark, data_dir), taxi_zones_in(spark, data_dir))
+
+
+# Volatility ---------------------------------------------------------------
+
+
+def demand_volatility_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread and volatility level of daily trip counts."""
+    return volatility.demand_volatility_daily(_silver(spark, data_dir))
+
+
+def demand_volatility_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup hour, spread and volatility level of trip counts across dates."""
+    return volatility.demand_volatility_hourly(_silver(spark, data_dir))
+
+
+def revenue_volatility_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread and volatility level of daily revenue."""
+    return volatility.revenue_volatility_daily(_silver(spark, data_dir))
+
+
+def revenue_volatility_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue flagged against a trailing eight-week two-sigma band."""
+    return volatility.revenue_volatility_weekly(_silver(spark, data_dir))
+
+
+def zone_revenue_volatility_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly revenue band per pickup zone."""
+    return volatility.zone_revenue_volatility_weekly(_silver(spark, data_dir))
+
+
+def zone_demand_volatility_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone, spread and volatility level of daily trip counts."""
+    return volatility.zone_demand_volatility_daily(_silver(spark, data_dir))
+
+
+# Driver advice ------------------------------------------------------------
+
+
+def airport_revenue_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport versus city revenue per driving hour, with advice."""
+    return recommend.airport_revenue_per_hour(_silver(spark, data_dir))
+
+
+def driver_cheat_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones ranked per hour by expected earnings, with wait-or-move advice."""
+    return recommend.driver_cheat_sheet(_silver(spark, data_dir))
+
+
+def next_pickup_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idle minutes from a drop-off to the next pickup among trips ending alike."""
+    return recommend.next_pickup_recommendation(_silver(spark, data_dir))
+
+
+# Model features -----------------------------------------------------------
+
+
+def daily_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue features of the whole fleet."""
+    return features.daily_ml_features(_silver(spark, data_dir))
+
+
+def zone_daily_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue features computed per pickup zone."""
+    return features.zone_daily_ml_features(_silver(spark, data_dir))
