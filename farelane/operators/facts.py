@@ -5,7 +5,9 @@ All calendar keys come from the wall-clock pickup time. Every mart is one
 hot key (one zone holding a large share of the rows) is collapsed map-side
 and the shuffle carries at most one row per key and input partition.
 Money, distance and duration are summed exactly (see
-:mod:`farelane.functions.money`).
+:mod:`farelane.functions.money`). Marts accept silver trips or a
+:class:`~farelane.operators.cube.TripSource` over the trip cube, which
+the gold job builds once for many marts.
 """
 
 from __future__ import annotations
@@ -13,18 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions import (
-    day_name,
-    day_of_week,
-    exact_avg,
-    exact_sum,
-    hour_of,
-    is_weekend_name,
-    trip_date,
-)
+from farelane.functions import day_of_week, hour_of, is_weekend_name
 from farelane.operators.cleaning import SILVER_TRIPS_SQL
+from farelane.operators.cube import TripSource
 from farelane.schema import (
-    AIRPORT_FEE,
     DISTANCE,
     DURATION,
     FARE,
@@ -36,26 +30,21 @@ from farelane.schema import (
 from farelane.sqlref import dow, xavg, xsum
 
 
-def trip_fact_daily(silver: DataFrame) -> DataFrame:
+def trip_fact_daily(trips: DataFrame | TripSource) -> DataFrame:
     """Trips, revenue, mean charge and mean duration per pickup date.
 
     ``AVERAGE_FARE_USD`` is the mean of the *total* charge, not of the base
     fare; the name is kept for users of the existing reports. A NULL pickup
     forms its own group with ``IS_WEEKEND`` 0.
     """
-    keyed = silver.select(
-        trip_date(PICKUP).alias("TRIP_DATE"),
-        day_name(PICKUP).alias("DAY_OF_WEEK"),
-        TOTAL,
-        DURATION,
-    )
+    src = TripSource.of(trips)
     return (
-        keyed.groupBy("TRIP_DATE", "DAY_OF_WEEK")
+        src.df.groupBy(src.date().alias("TRIP_DATE"), src.day_name().alias("DAY_OF_WEEK"))
         .agg(
-            F.count(F.lit(1)).alias("TOTAL_TRIPS"),
-            exact_sum(TOTAL).alias("TOTAL_REVENUE_USD"),
-            exact_avg(TOTAL).alias("AVERAGE_FARE_USD"),
-            exact_avg(DURATION).alias("AVERAGE_DURATION_MINUTES"),
+            src.trips().alias("TOTAL_TRIPS"),
+            src.total(TOTAL).alias("TOTAL_REVENUE_USD"),
+            src.mean(TOTAL).alias("AVERAGE_FARE_USD"),
+            src.mean(DURATION).alias("AVERAGE_DURATION_MINUTES"),
         )
         .select(
             "TRIP_DATE",
@@ -69,32 +58,27 @@ def trip_fact_daily(silver: DataFrame) -> DataFrame:
     )
 
 
-def trip_fact_hourly(silver: DataFrame) -> DataFrame:
+def trip_fact_hourly(trips: DataFrame | TripSource) -> DataFrame:
     """Trips, revenue and means per pickup date and hour, with the airport share.
 
     ``AIRPORT_TRIP_RATIO`` is the share of rows whose airport fee is > 0;
     missing fees were filled with 0 by cleaning, so they count as city trips.
     """
-    keyed = silver.select(
-        trip_date(PICKUP).alias("TRIP_DATE"),
-        hour_of(PICKUP).alias("TRIP_HOUR"),
-        day_name(PICKUP).alias("DAY_OF_WEEK"),
-        TOTAL,
-        DISTANCE,
-        DURATION,
-        TIP,
-        (F.col(AIRPORT_FEE) > 0).alias("_airport"),
-    )
+    src = TripSource.of(trips)
     return (
-        keyed.groupBy("TRIP_DATE", "TRIP_HOUR", "DAY_OF_WEEK")
+        src.df.groupBy(
+            src.date().alias("TRIP_DATE"),
+            src.hour().alias("TRIP_HOUR"),
+            src.day_name().alias("DAY_OF_WEEK"),
+        )
         .agg(
-            F.count(F.lit(1)).alias("TOTAL_TRIPS"),
-            exact_sum(TOTAL).alias("TOTAL_REVENUE_USD"),
-            exact_avg(TOTAL).alias("AVERAGE_FARE_USD"),
-            exact_avg(DISTANCE).alias("AVERAGE_DISTANCE_MILES"),
-            exact_avg(DURATION).alias("AVERAGE_DURATION_MINUTES"),
-            exact_avg(TIP).alias("AVERAGE_TIP_USD"),
-            F.count_if(F.col("_airport")).alias("_airport_trips"),
+            src.trips().alias("TOTAL_TRIPS"),
+            src.total(TOTAL).alias("TOTAL_REVENUE_USD"),
+            src.mean(TOTAL).alias("AVERAGE_FARE_USD"),
+            src.mean(DISTANCE).alias("AVERAGE_DISTANCE_MILES"),
+            src.mean(DURATION).alias("AVERAGE_DURATION_MINUTES"),
+            src.mean(TIP).alias("AVERAGE_TIP_USD"),
+            src.trips(where=src.airport()).alias("_airport_trips"),
         )
         .select(
             "TRIP_DATE",
@@ -112,37 +96,31 @@ def trip_fact_hourly(silver: DataFrame) -> DataFrame:
     )
 
 
-def zone_demand_hourly(silver: DataFrame) -> DataFrame:
+def zone_demand_hourly(trips: DataFrame | TripSource) -> DataFrame:
     """Trips, revenue and mean duration per pickup date, hour and pickup zone.
 
     Zone ids are kept as recorded, including the unknown (264), outside
     (265) and ids missing from any lookup; a NULL zone is its own group.
     """
-    keyed = silver.select(
-        trip_date(PICKUP).alias("TRIP_DATE"),
-        hour_of(PICKUP).alias("TRIP_HOUR"),
-        PICKUP_ZONE,
-        TOTAL,
-        DURATION,
-    )
-    return keyed.groupBy("TRIP_DATE", "TRIP_HOUR", PICKUP_ZONE).agg(
-        F.count(F.lit(1)).alias("TOTAL_TRIPS"),
-        exact_sum(TOTAL).alias("TOTAL_REVENUE_USD"),
-        exact_avg(DURATION).alias("AVERAGE_DURATION_MINUTES"),
+    src = TripSource.of(trips)
+    return src.df.groupBy(
+        src.date().alias("TRIP_DATE"), src.hour().alias("TRIP_HOUR"), src.zone().alias(PICKUP_ZONE)
+    ).agg(
+        src.trips().alias("TOTAL_TRIPS"),
+        src.total(TOTAL).alias("TOTAL_REVENUE_USD"),
+        src.mean(DURATION).alias("AVERAGE_DURATION_MINUTES"),
     )
 
 
-def fleet_supply_demand(silver: DataFrame) -> DataFrame:
+def fleet_supply_demand(trips: DataFrame | TripSource) -> DataFrame:
     """Trip count and revenue per (pickup hour, weekday 1 = Sunday), dates pooled.
 
     The name is historical: there is no supply measure, only demand.
     """
-    keyed = silver.select(
-        hour_of(PICKUP).alias("HOUR"), day_of_week(PICKUP).alias("DAY_OF_WEEK"), TOTAL
-    )
-    return keyed.groupBy("HOUR", "DAY_OF_WEEK").agg(
-        F.count(F.lit(1)).alias("TRIP_DEMAND"),
-        exact_sum(TOTAL).alias("TOTAL_REV"),
+    src = TripSource.of(trips)
+    return src.df.groupBy(src.hour().alias("HOUR"), src.dow().alias("DAY_OF_WEEK")).agg(
+        src.trips().alias("TRIP_DEMAND"),
+        src.total(TOTAL).alias("TOTAL_REV"),
     )
 
 
@@ -151,7 +129,7 @@ SHIFT_AT_3PM = (15, 18, 1.15)
 SHIFT_AT_6PM = (18, 21, 1.25)
 
 
-def shift_change_uplift(silver: DataFrame) -> DataFrame:
+def shift_change_uplift(trips: DataFrame | TripSource) -> DataFrame:
     """Trips and mean revenue per pickup hour with fixed shift-start uplifts.
 
     ``SHIFT_AT_3PM_GAIN`` is trips x 1.15 in hours 15-18 and
@@ -161,13 +139,13 @@ def shift_change_uplift(silver: DataFrame) -> DataFrame:
     """
 
     def gain(first: int, last: int, factor: float):
-        trips = F.col("TRIPS").cast("double")
-        return F.when(F.col("HOUR").between(first, last), trips * factor).otherwise(trips)
+        n = F.col("TRIPS").cast("double")
+        return F.when(F.col("HOUR").between(first, last), n * factor).otherwise(n)
 
-    keyed = silver.select(hour_of(PICKUP).alias("HOUR"), TOTAL)
+    src = TripSource.of(trips)
     return (
-        keyed.groupBy("HOUR")
-        .agg(F.count(F.lit(1)).alias("TRIPS"), exact_avg(TOTAL).alias("AVERGE_REV"))
+        src.df.groupBy(src.hour().alias("HOUR"))
+        .agg(src.trips().alias("TRIPS"), src.mean(TOTAL).alias("AVERGE_REV"))
         .select(
             "HOUR",
             "TRIPS",

@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions import day_of_week, exact_sum, is_weekend_day, trip_date
+from farelane.functions import day_of_week, is_weekend_day
 from farelane.operators.cleaning import SILVER_TRIPS_SQL
-from farelane.schema import PICKUP, PICKUP_ZONE, TOTAL
+from farelane.operators.cube import TripSource
+from farelane.schema import PICKUP_ZONE, TOTAL
 from farelane.sqlref import dow, xsum
 
 FEATURE_COLUMNS = [
@@ -99,23 +100,24 @@ def revenue_features(
     )
 
 
-def daily_revenue(silver: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Revenue and trips per wall-clock pickup date (and ``keys``)."""
-    return silver.groupBy(*keys, trip_date(PICKUP).alias("TRIP_DATE")).agg(
-        exact_sum(TOTAL).alias("DAILY_REVENUE_USD"),
-        F.count(F.lit(1)).alias("TRIP_COUNT"),
+def daily_revenue(trips: DataFrame | TripSource, by_zone: bool = False) -> DataFrame:
+    """Revenue and trips per wall-clock pickup date (and pickup zone)."""
+    src = TripSource.of(trips)
+    keys = [src.zone().alias(PICKUP_ZONE)] if by_zone else []
+    return src.df.groupBy(*keys, src.date().alias("TRIP_DATE")).agg(
+        src.total(TOTAL).alias("DAILY_REVENUE_USD"),
+        src.trips().alias("TRIP_COUNT"),
     )
 
 
-def daily_ml_features(silver: DataFrame, threshold: float | None = None) -> DataFrame:
+def daily_ml_features(trips: DataFrame | TripSource, threshold: float | None = None) -> DataFrame:
     """The daily feature table of the whole fleet, ordered by date."""
-    return revenue_features(daily_revenue(silver), (), threshold).orderBy("TRIP_DATE")
+    return revenue_features(daily_revenue(trips), (), threshold).orderBy("TRIP_DATE")
 
 
-def zone_daily_ml_features(silver: DataFrame) -> DataFrame:
+def zone_daily_ml_features(trips: DataFrame | TripSource) -> DataFrame:
     """The daily feature table computed separately within each pickup zone."""
-    daily = daily_revenue(silver, [PICKUP_ZONE])
-    return revenue_features(daily, [PICKUP_ZONE])
+    return revenue_features(daily_revenue(trips, by_zone=True), [PICKUP_ZONE])
 
 
 def _features_sql(zone: bool) -> str:

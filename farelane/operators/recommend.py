@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions import day_of_week, exact_avg, exact_sum, hour_of
+from farelane.functions import day_of_week, hour_of
 from farelane.operators.cleaning import SILVER_TRIPS_SQL
+from farelane.operators.cube import TripSource
 from farelane.schema import (
-    AIRPORT_FEE,
     DROPOFF,
     DROPOFF_ZONE,
     DURATION,
@@ -29,7 +29,7 @@ def _per_hour(revenue: Column, minutes: Column) -> Column:
     return F.try_divide(revenue, F.when(minutes != 0, minutes)) * F.lit(60.0)
 
 
-def airport_revenue_per_hour(silver: DataFrame) -> DataFrame:
+def airport_revenue_per_hour(trips: DataFrame | TripSource) -> DataFrame:
     """Airport versus city revenue per driving hour, by pickup hour and weekday.
 
     An airport trip has an airport fee > 0, every other trip is a city trip.
@@ -37,21 +37,15 @@ def airport_revenue_per_hour(silver: DataFrame) -> DataFrame:
     airport trip are returned. One grouped aggregate with conditional sums
     covers both classes.
     """
-    air = F.col(AIRPORT_FEE) > 0
-    keyed = silver.select(
-        hour_of(PICKUP).alias("HOUR"),
-        day_of_week(PICKUP).alias("DAY_OF_WEEK"),
-        F.coalesce(air, F.lit(False)).alias("_air"),
-        TOTAL,
-        DURATION,
-    )
-    a, c = F.col("_air"), ~F.col("_air")
-    slots = keyed.groupBy("HOUR", "DAY_OF_WEEK").agg(
-        F.count_if(a).alias("_air_trips"),
-        exact_sum(F.when(a, F.col(TOTAL))).alias("_air_rev"),
-        exact_sum(F.when(a, F.col(DURATION))).alias("_air_min"),
-        exact_sum(F.when(c, F.col(TOTAL))).alias("_city_rev"),
-        exact_sum(F.when(c, F.col(DURATION))).alias("_city_min"),
+    src = TripSource.of(trips)
+    a = src.airport()
+    c = ~a
+    slots = src.df.groupBy(src.hour().alias("HOUR"), src.dow().alias("DAY_OF_WEEK")).agg(
+        src.trips(where=a).alias("_air_trips"),
+        src.total(TOTAL, where=a).alias("_air_rev"),
+        src.total(DURATION, where=a).alias("_air_min"),
+        src.total(TOTAL, where=c).alias("_city_rev"),
+        src.total(DURATION, where=c).alias("_city_min"),
     )
     airport = _per_hour(F.col("_air_rev"), F.col("_air_min"))
     city = _per_hour(F.col("_city_rev"), F.col("_city_min"))
@@ -82,7 +76,9 @@ WAIT_IF_NEXT_ABOVE = 1.10
 MOVE_IF_NEXT_BELOW = 0.90
 
 
-def driver_cheat_sheet(silver: DataFrame, min_trips: int = MIN_TRIPS_FOR_ESTIMATE) -> DataFrame:
+def driver_cheat_sheet(
+    trips: DataFrame | TripSource, min_trips: int = MIN_TRIPS_FOR_ESTIMATE
+) -> DataFrame:
     """Zones ranked within each pickup hour by expected earnings, with advice.
 
     ZONE_EARNING_SCORE = trips x (mean revenue + mean tip); it becomes
@@ -92,12 +88,13 @@ def driver_cheat_sheet(silver: DataFrame, min_trips: int = MIN_TRIPS_FOR_ESTIMAT
     from 23 to 0). Windows run over the aggregated cells only: at most one
     row per (zone, hour).
     """
-    cells = silver.groupBy(
-        PICKUP_ZONE, hour_of(PICKUP).alias("PICKUP_HOUR_OF_DAY")
+    src = TripSource.of(trips)
+    cells = src.df.groupBy(
+        src.zone().alias(PICKUP_ZONE), src.hour().alias("PICKUP_HOUR_OF_DAY")
     ).agg(
-        F.count(F.lit(1)).alias("TRIP_REQUEST_COUNT"),
-        exact_avg(TOTAL).alias("AVERAGE_TRIP_REVENUE_USD"),
-        exact_avg(TIP).alias("AVERAGE_TIP_USD"),
+        src.trips().alias("TRIP_REQUEST_COUNT"),
+        src.mean(TOTAL).alias("AVERAGE_TRIP_REVENUE_USD"),
+        src.mean(TIP).alias("AVERAGE_TIP_USD"),
     )
     score = F.col("TRIP_REQUEST_COUNT") * (
         F.col("AVERAGE_TRIP_REVENUE_USD") + F.col("AVERAGE_TIP_USD")

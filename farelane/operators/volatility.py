@@ -15,25 +15,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions import (
-    coefficient_of_variation,
-    exact_avg,
-    exact_sum,
-    hour_of,
-    trip_date,
-    volatility_level,
-    week_start,
-)
+from farelane.functions import coefficient_of_variation, exact_avg, volatility_level
+from farelane.functions.stats import exact_stddev_samp
 from farelane.operators.cleaning import SILVER_TRIPS_SQL
-from farelane.schema import PICKUP, PICKUP_ZONE, TOTAL
+from farelane.operators.cube import TripSource
+from farelane.schema import PICKUP_ZONE, TOTAL
 from farelane.sqlref import level, xavg, xsum
 
 
-def _spread(values: DataFrame, value: str, keys: Sequence[str], names: Sequence[str], exact: bool) -> DataFrame:
-    mean = exact_avg(value) if exact else F.avg(value)
-    out = values.groupBy(*keys).agg(
-        mean.alias(names[0]), F.stddev_samp(value).alias(names[1])
-    )
+def _spread(
+    values: DataFrame, value: str, keys: Sequence[str], names: Sequence[str], money: bool
+) -> DataFrame:
+    """Mean, sample deviation, coefficient of variation and level of a series.
+
+    Counts and two-decimal money are whole units, so mean and deviation are
+    computed exactly and do not vary between runs.
+    """
+    mean = exact_avg(value) if money else F.avg(value)
+    spread = exact_stddev_samp(value, scale=2 if money else 0)
+    out = values.groupBy(*keys).agg(mean.alias(names[0]), spread.alias(names[1]))
     index = coefficient_of_variation(F.col(names[1]), F.col(names[0]))
     return out.withColumn(names[2], index).withColumn("VOLATILITY_LEVEL", volatility_level(F.col(names[2])))
 
@@ -42,32 +42,36 @@ _DEMAND = ("AVERAGE_TRIPS", "TRIP_DEMAND_VARIABILITY", "DEMAND_VOLATILITY_INDEX"
 _REVENUE = ("AVERAGE_REVENUE_USD", "REVENUE_VARIABILITY", "REVENUE_VOLATILITY_INDEX")
 
 
-def demand_volatility_daily(silver: DataFrame) -> DataFrame:
+def demand_volatility_daily(trips: DataFrame | TripSource) -> DataFrame:
     """Mean, sample deviation, coefficient of variation and level of daily trip counts."""
-    daily = silver.groupBy(trip_date(PICKUP).alias("_d")).agg(F.count(F.lit(1)).alias("_n"))
-    return _spread(daily, "_n", [], _DEMAND, exact=False)
+    src = TripSource.of(trips)
+    daily = src.df.groupBy(src.date().alias("_d")).agg(src.trips().alias("_n"))
+    return _spread(daily, "_n", [], _DEMAND, money=False)
 
 
-def demand_volatility_hourly(silver: DataFrame) -> DataFrame:
+def demand_volatility_hourly(trips: DataFrame | TripSource) -> DataFrame:
     """Per pickup hour of day: the daily-count spread over dates where that hour has trips."""
-    counts = silver.groupBy(
-        trip_date(PICKUP).alias("_d"), hour_of(PICKUP).alias("TRIP_HOUR")
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    return _spread(counts, "_n", ["TRIP_HOUR"], _DEMAND, exact=False)
+    src = TripSource.of(trips)
+    counts = src.df.groupBy(src.date().alias("_d"), src.hour().alias("TRIP_HOUR")).agg(
+        src.trips().alias("_n")
+    )
+    return _spread(counts, "_n", ["TRIP_HOUR"], _DEMAND, money=False)
 
 
-def zone_demand_volatility_daily(silver: DataFrame) -> DataFrame:
+def zone_demand_volatility_daily(trips: DataFrame | TripSource) -> DataFrame:
     """Per pickup zone: the daily-count spread over dates where the zone has trips."""
-    counts = silver.groupBy(PICKUP_ZONE, trip_date(PICKUP).alias("_d")).agg(
-        F.count(F.lit(1)).alias("_n")
+    src = TripSource.of(trips)
+    counts = src.df.groupBy(src.zone().alias(PICKUP_ZONE), src.date().alias("_d")).agg(
+        src.trips().alias("_n")
     )
-    return _spread(counts, "_n", [PICKUP_ZONE], _DEMAND, exact=False)
+    return _spread(counts, "_n", [PICKUP_ZONE], _DEMAND, money=False)
 
 
-def revenue_volatility_daily(silver: DataFrame) -> DataFrame:
+def revenue_volatility_daily(trips: DataFrame | TripSource) -> DataFrame:
     """Mean, sample deviation, coefficient of variation and level of daily revenue."""
-    daily = silver.groupBy(trip_date(PICKUP).alias("_d")).agg(exact_sum(TOTAL).alias("_r"))
-    return _spread(daily, "_r", [], _REVENUE, exact=True)
+    src = TripSource.of(trips)
+    daily = src.df.groupBy(src.date().alias("_d")).agg(src.total(TOTAL).alias("_r"))
+    return _spread(daily, "_r", [], _REVENUE, money=True)
 
 
 def deviation_level(score: Column) -> Column:
@@ -133,22 +137,26 @@ _WEEKLY_COLUMNS = [
 ]
 
 
-def revenue_volatility_weekly(silver: DataFrame, weeks: int = 8, sigmas: float = 2.0) -> DataFrame:
+def revenue_volatility_weekly(
+    trips: DataFrame | TripSource, weeks: int = 8, sigmas: float = 2.0
+) -> DataFrame:
     """Weekly revenue (Monday-start weeks) flagged against a trailing 8-week, 2-sigma band."""
-    weekly = silver.groupBy(week_start(PICKUP).alias("WEEK_START_DATE")).agg(
-        exact_sum(TOTAL).alias("REVENUE_USD")
+    src = TripSource.of(trips)
+    weekly = src.df.groupBy(src.week().alias("WEEK_START_DATE")).agg(
+        src.total(TOTAL).alias("REVENUE_USD")
     )
     banded = trailing_band(weekly, "REVENUE_USD", "WEEK_START_DATE", (), weeks, sigmas)
     return banded.select(*_WEEKLY_COLUMNS).orderBy("WEEK_START_DATE")
 
 
 def zone_revenue_volatility_weekly(
-    silver: DataFrame, weeks: int = 8, sigmas: float = 2.0
+    trips: DataFrame | TripSource, weeks: int = 8, sigmas: float = 2.0
 ) -> DataFrame:
     """The weekly revenue band computed separately for each pickup zone."""
-    weekly = silver.groupBy(PICKUP_ZONE, week_start(PICKUP).alias("WEEK_START_DATE")).agg(
-        exact_sum(TOTAL).alias("REVENUE_USD")
-    )
+    src = TripSource.of(trips)
+    weekly = src.df.groupBy(
+        src.zone().alias(PICKUP_ZONE), src.week().alias("WEEK_START_DATE")
+    ).agg(src.total(TOTAL).alias("REVENUE_USD"))
     banded = trailing_band(weekly, "REVENUE_USD", "WEEK_START_DATE", (PICKUP_ZONE,), weeks, sigmas)
     return banded.select(PICKUP_ZONE, *_WEEKLY_COLUMNS)
 

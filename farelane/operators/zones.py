@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions import exact_sum, trip_date
+from farelane.functions import exact_sum
 from farelane.operators.cleaning import SILVER_TRIPS_SQL
+from farelane.operators.cube import TripSource
 from farelane.operators.facts import ZONE_DEMAND_HOURLY_SQL, zone_demand_hourly
-from farelane.schema import PICKUP, PICKUP_ZONE, TOTAL
+from farelane.schema import PICKUP_ZONE, TOTAL
 from farelane.sqlref import xsum
 
 
@@ -36,28 +37,27 @@ def zone_names(zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_demand_hourly_named(silver: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_demand_hourly_named(trips: DataFrame | TripSource, zones: DataFrame) -> DataFrame:
     """Hourly zone demand with borough, zone name and service zone of the pickup zone.
 
     Names are copied as stored; a zone id absent from the lookup, or NULL,
     gets NULL names. Row count equals that of the unlabelled mart.
     """
-    demand = zone_demand_hourly(silver)
+    demand = zone_demand_hourly(trips)
     names = zone_names(zones)
     return demand.join(names, demand[PICKUP_ZONE] == names["_zone_id"], "left").drop("_zone_id")
 
 
-def borough_trip_fact_daily(silver: DataFrame, zones: DataFrame) -> DataFrame:
+def borough_trip_fact_daily(trips: DataFrame | TripSource, zones: DataFrame) -> DataFrame:
     """Trips and revenue per pickup date and pickup borough.
 
     Trips are first summed per (date, pickup zone), then labelled and summed
     again per borough; exact money sums make the two steps equal to a single
     sum over the trips.
     """
-    per_zone = (
-        silver.select(trip_date(PICKUP).alias("TRIP_DATE"), PICKUP_ZONE, TOTAL)
-        .groupBy("TRIP_DATE", PICKUP_ZONE)
-        .agg(F.count(F.lit(1)).alias("_trips"), exact_sum(TOTAL).alias("_revenue"))
+    src = TripSource.of(trips)
+    per_zone = src.df.groupBy(src.date().alias("TRIP_DATE"), src.zone().alias(PICKUP_ZONE)).agg(
+        src.trips().alias("_trips"), src.total(TOTAL).alias("_revenue")
     )
     names = zone_names(zones).select("_zone_id", "BOROUGH")
     labelled = per_zone.join(names, per_zone[PICKUP_ZONE] == names["_zone_id"], "left")
