@@ -9,19 +9,30 @@ writes first and return what they wrote, read back).
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators import (
     cleaning,
     facts,
     features,
+    legacy,
+    model,
     profiling,
     quality,
     recommend,
     volatility,
     zones,
 )
-from farelane.sources.trips import taxi_zones_in, trip_records_in
+from farelane.plans import jobs
+from farelane.schema import BRONZE_SCHEMA
+from farelane.session import checkpoint_dir, new_run_dir
+from farelane.sources.layers import read_layer, write_layer
+from farelane.sources.trips import (
+    legacy_trip_records_in,
+    taxi_zones_in,
+    trip_records_in,
+)
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +43,16 @@ def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.bronze_from_raw(trip_records_in(spark, data_dir))
 
 
+def _raw_path(data_dir: str, name: str = "trip_records") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Checkpoint a small derived table to the shared checkpoint folder."""
+    checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 # Scans and cleaning rules -------------------------------------------------
 
 
@@ -236,3 +257,151 @@ def daily_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_daily_ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue features computed per pickup zone."""
     return features.zone_daily_ml_features(_silver(spark, data_dir))
+
+
+def trip_fact_daily_all_generations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trip facts over both raw schema versions together."""
+    rows = legacy.unified_bronze(trip_records_in(spark, data_dir), legacy_trip_records_in(spark, data_dir))
+    return facts.trip_fact_daily(cleaning.clean_trips(rows))
+
+
+# Sinks and jobs -----------------------------------------------------------
+
+
+def parquet_layer_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze rows written as a Snappy Parquet layer and read back."""
+    root = new_run_dir(spark, "parquet_layer_write")
+    write_layer(_bronze(spark, data_dir), root, compression="snappy")
+    return read_layer(spark, root, BRONZE_SCHEMA)
+
+
+def daily_features_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily features written partitioned by TRIP_DATE and read back by partition discovery."""
+    table = features.daily_ml_features(_silver(spark, data_dir))
+    root = new_run_dir(spark, "daily_features_write")
+    jobs.write_mart(table, root, "parquet")
+    return jobs.read_mart(spark, root, table)
+
+
+def mart_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily trip facts exported as header CSV partitioned by TRIP_DATE, read back."""
+    table = facts.trip_fact_daily(_silver(spark, data_dir))
+    root = new_run_dir(spark, "mart_csv_export")
+    jobs.write_mart(table, root, "csv")
+    return jobs.read_mart(spark, root, table)
+
+
+def bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the bronze job into a fresh folder; return the written layer."""
+    root = new_run_dir(spark, "bronze_job")
+    return jobs.bronze_job(spark, _raw_path(data_dir), f"{root}/bronze").layer
+
+
+def legacy_bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the two-generation bronze job into a fresh folder; return the written layer."""
+    root = new_run_dir(spark, "legacy_bronze_job")
+    return jobs.legacy_bronze_job(
+        spark,
+        _raw_path(data_dir),
+        _raw_path(data_dir, "trip_records_legacy"),
+        f"{root}/bronze",
+    ).layer
+
+
+def silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run bronze then silver jobs into a fresh folder; return the silver layer."""
+    root = new_run_dir(spark, "silver_job")
+    jobs.bronze_job(spark, _raw_path(data_dir), f"{root}/bronze")
+    return jobs.silver_job(spark, f"{root}/bronze", f"{root}/silver").layer
+
+
+def gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run bronze, silver and gold jobs; return MART and ROW_COUNT of each mart."""
+    root = new_run_dir(spark, "gold_job")
+    jobs.bronze_job(spark, _raw_path(data_dir), f"{root}/bronze")
+    jobs.silver_job(spark, f"{root}/bronze", f"{root}/silver")
+    return jobs.gold_job(spark, f"{root}/silver", f"{root}/gold").summary(spark)
+
+
+def ml_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily features, then train and report the drop model on them."""
+    root = new_run_dir(spark, "ml_job")
+    table = features.daily_ml_features(_silver(spark, data_dir))
+    jobs.write_mart(table, f"{root}/daily_ml_features", "parquet")
+    return jobs.ml_job(spark, f"{root}/daily_ml_features").report
+
+
+def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """bronze, silver, gold and model jobs in order; LAYER and ROW_COUNT of each layer."""
+    return jobs.full_refresh_job(spark, _raw_path(data_dir), new_run_dir(spark, "full_refresh_job"))
+
+
+# Model --------------------------------------------------------------------
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = features.daily_ml_features(_silver(spark, data_dir))
+    return _materialize(spark, model.revenue_drop_label(table))
+
+
+def revenue_drop_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily features with TARGET: does tomorrow fall below 90% of the trailing mean."""
+    return model.revenue_drop_label(features.daily_ml_features(_silver(spark, data_dir)))
+
+
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TRIP_DATE, TARGET and the eleven features of each labelled day."""
+    vectors = model.feature_vectors(revenue_drop_label(spark, data_dir))
+    return vectors.select("TRIP_DATE", "TARGET", vector_to_array("features").alias("features"))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random 80/20 split of the labelled days, seed 42."""
+    return model.split_labels(*model.train_test_split(_labelled(spark, data_dir)))
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest 80% of labelled days for training, the latest 20% for testing."""
+    return model.split_labels(*model.chronological_split(revenue_drop_label(spark, data_dir)))
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training weight of every labelled day."""
+    weighted = model.class_weights(revenue_drop_label(spark, data_dir))
+    return weighted.select("TRIP_DATE", "TARGET", "class_weight")
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test = model.train_test_split(_labelled(spark, data_dir))
+    return _materialize(spark, model.revenue_drop_model(train, test))
+
+
+def revenue_drop_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test days scored by the weighted boosted-tree classifier."""
+    return _scored(spark, data_dir)
+
+
+def model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve on the test days."""
+    return model.model_auc(_scored(spark, data_dir))
+
+
+def drop_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop probability and 0.30 alert flag of every test day."""
+    return model.drop_probability(_scored(spark, data_dir))
+
+
+def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest thirty scored test days."""
+    return model.prediction_report(model.drop_probability(_scored(spark, data_dir)))
+
+
+def next_day_drop_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop probability for the day after the latest observed day."""
+    table = _materialize(spark, features.daily_ml_features(_silver(spark, data_dir)))
+    return model.next_day_drop_forecast(table)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-by-week scores, each from a model trained on earlier days only."""
+    return model.walk_forward_backtest(_labelled(spark, data_dir))

@@ -13,15 +13,19 @@ WORK_DIR_CONF = "farelane.work.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    Read from ``spark.checkpoint.dir`` (or a directory set on the context).
+    Read from ``spark.checkpoint.dir`` (or a directory set on the context);
+    the context is made to use it, so ``DataFrame.checkpoint()`` works.
     When neither is set and the session runs in local mode, a fresh local
     folder is created and set; on a cluster a shared folder is required,
     because a machine-local path is invisible to other executors.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
