@@ -169,3 +169,43 @@ SELECT
     AS TRIP_DURATION_IN_MINUTES
 FROM trip_records
 """
+
+_RENAMED = ",\n  ".join(f'"{raw}" AS {canon}' for raw, canon in CANONICAL_NAMES.items())
+
+# Reference SQL (DuckDB) of the bronze rows and of each rule over them.
+BRONZE_TRIPS_SQL = f"SELECT\n  {_RENAMED}\nFROM trip_records\n"
+
+
+def _one_rule(replace: dict[str, str], added: str | None = None) -> str:
+    cols = []
+    for raw, canon in CANONICAL_NAMES.items():
+        cols.append(replace.get(canon, f'"{raw}"') + f" AS {canon}")
+    if added:
+        cols.append(added)
+    return "SELECT\n  " + ",\n  ".join(cols) + "\nFROM trip_records\n"
+
+
+CLEAN_RATE_CODE_SQL = _one_rule(
+    {"FARE_RATE_CODE": "CASE WHEN RatecodeID IN (1, 2, 3, 4, 5, 6) THEN RatecodeID ELSE 99 END::BIGINT"}
+)
+IMPUTE_PASSENGER_COUNT_SQL = _one_rule(
+    {"PASSENGER_COUNT": "coalesce(passenger_count, 0)"},
+    "(passenger_count IS NULL)::INT AS IS_PASSENGER_COUNT_MISSING",
+)
+IMPUTE_STORE_FLAG_SQL = _one_rule(
+    {"STORED_BEFORE_TRANSMISSION_FLAG": "coalesce(store_and_fwd_flag, 'N')"},
+    "(store_and_fwd_flag IS NULL)::INT AS IS_STORED_BEFORE_TRANSMISSION_FLAG_MISSING",
+)
+IMPUTE_CONGESTION_SURCHARGE_SQL = _one_rule(
+    {"STATE_CONGESTION_SURCHARGE_AMOUNT_USD": "coalesce(congestion_surcharge, 0.0)"},
+    "(congestion_surcharge IS NULL)::INT AS IS_STATE_CONGESTION_SURCHARGE_AMOUNT_USD_MISSING",
+)
+IMPUTE_AIRPORT_FEE_SQL = _one_rule(
+    {"AIRPORT_PICKUP_FEE_AMOUNT_USD": "coalesce(Airport_fee, 0.0)"},
+    "(Airport_fee IS NULL)::INT AS IS_AIRPORT_PICKUP_FEE_AMOUNT_USD_MISSING",
+)
+TRIP_DURATION_SQL = _one_rule(
+    {},
+    "round((epoch_us(tpep_dropoff_datetime) // 1000000 - epoch_us(tpep_pickup_datetime) // 1000000)"
+    " / 60.0, 2) AS TRIP_DURATION_IN_MINUTES",
+)

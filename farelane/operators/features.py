@@ -156,3 +156,10 @@ FROM signals WHERE REV_LAG_7 IS NOT NULL
 # Reference SQL (DuckDB) over the raw ``trip_records`` view.
 DAILY_ML_FEATURES_SQL = _features_sql(zone=False)
 ZONE_DAILY_ML_FEATURES_SQL = _features_sql(zone=True)
+
+REVENUE_DROP_LABEL_SQL = f"""WITH f AS ({DAILY_ML_FEATURES_SQL})
+SELECT * FROM (
+  SELECT *, (lead(DAILY_REVENUE_USD) OVER (ORDER BY TRIP_DATE) < 0.9 * ROLLING_MEAN_7)::INT AS TARGET
+  FROM f)
+WHERE TARGET IS NOT NULL
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelane.operators.cleaning import canonical_rename
-from farelane.schema import RAW_TRIP_SCHEMA
+from farelane.schema import CANONICAL_NAMES, RAW_TRIP_SCHEMA
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
 _LONG_RANGE = (-(2**63), 2**63 - 1)
@@ -53,3 +53,28 @@ def unified_bronze(current: DataFrame, legacy: DataFrame) -> DataFrame:
     now = canonical_rename(current).withColumn("SOURCE_SCHEMA", F.lit("current"))
     old = canonical_rename(conform_legacy(legacy)).withColumn("SOURCE_SCHEMA", F.lit("legacy"))
     return now.unionByName(old)
+
+
+def _legacy_select(source: str, tag: str, legacy_names: bool) -> str:
+    cols = []
+    for raw, canon in CANONICAL_NAMES.items():
+        target = RAW_TRIP_SCHEMA[raw].dataType
+        name = "airport_fee" if (legacy_names and raw == "Airport_fee") else raw
+        if legacy_names and raw == "cbd_congestion_fee":
+            expr = "NULL::DOUBLE"
+        elif isinstance(target, T.IntegerType):
+            expr = f'"{name}"::INT'
+        elif isinstance(target, T.LongType):
+            expr = f'"{name}"::BIGINT'
+        else:
+            expr = f'"{name}"'
+        cols.append(f"{expr} AS {canon}")
+    return "SELECT " + ", ".join(cols) + f", '{tag}' AS SOURCE_SCHEMA FROM {source}"
+
+
+# Reference SQL (DuckDB) of the two-generation bronze rows.
+LEGACY_BRONZE_SQL = (
+    _legacy_select("trip_records", "current", False)
+    + "\nUNION ALL\n"
+    + _legacy_select("trip_records_legacy", "legacy", True)
+)

@@ -31,8 +31,11 @@ from farelane.sources.layers import read_layer, write_layer
 from farelane.sources.trips import (
     legacy_trip_records_in,
     taxi_zones_in,
+    trip_feed_in,
     trip_records_in,
 )
+from farelane.streaming import batch as feed_batch
+from farelane.streaming import feed
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,3 +408,56 @@ def next_day_drop_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-by-week scores, each from a model trained on earlier days only."""
     return model.walk_forward_backtest(_labelled(spark, data_dir))
+
+
+# Live feed ----------------------------------------------------------------
+
+
+def _feed_source(data_dir: str) -> feed.FeedSource:
+    """The stored feed of a data folder, replayed as a stream in arrival order."""
+    return feed.FeedSource(data_dir.rstrip("/"), file_glob="trip_feed.parquet")
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = new_run_dir(spark, name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def feed_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into a bronze table, each message once; return the table."""
+    table, ckpt = _stream_dirs(spark, "feed_bronze_stream")
+    return feed.feed_bronze_stream(spark, _feed_source(data_dir), table, ckpt)
+
+
+def feed_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into a cleaned silver table keyed by message; return the table."""
+    table, ckpt = _stream_dirs(spark, "feed_silver_stream")
+    return feed.feed_silver_stream(spark, _feed_source(data_dir), table, ckpt)
+
+
+def feed_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and quarantine trips that arrived over a day late; return the quarantine."""
+    table, ckpt = _stream_dirs(spark, "feed_late_trips")
+    return feed.feed_late_trips(spark, _feed_source(data_dir), table, ckpt)
+
+
+def feed_trip_fact_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trip facts kept current from the feed stream; return the table."""
+    table, ckpt = _stream_dirs(spark, "feed_trip_fact_daily_stream")
+    return feed.feed_trip_fact_daily_stream(spark, _feed_source(data_dir), table, ckpt)
+
+
+def feed_zone_demand_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickup-zone demand kept current from the feed stream; return the table."""
+    table, ckpt = _stream_dirs(spark, "feed_zone_demand_hourly_stream")
+    return feed.feed_zone_demand_hourly_stream(spark, _feed_source(data_dir), table, ckpt)
+
+
+def feed_duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages delivered more than once."""
+    return feed_batch.feed_duplicate_messages(trip_feed_in(spark, data_dir))
+
+
+def feed_delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival date, message count and delivery lag profile."""
+    return feed_batch.feed_delivery_lag_profile(trip_feed_in(spark, data_dir))
