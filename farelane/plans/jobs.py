@@ -26,7 +26,7 @@ from farelane.operators import (
 from farelane.operators.cube import TripSource
 from farelane.schema import BRONZE_SCHEMA, SILVER_COLUMNS
 from farelane.session import checkpoint_dir
-from farelane.sources.layers import Written, read_layer, write_layer
+from farelane.sources.layers import LayerSpec, Written, read_layer, write_layer, write_layers
 from farelane.sources.trips import read_legacy_trip_records, read_trip_records
 
 
@@ -43,13 +43,25 @@ def _row_count_frame(spark: SparkSession, rows: int) -> DataFrame:
     return spark.createDataFrame([(rows,)], "ROW_COUNT bigint")
 
 
-def bronze_job(spark: SparkSession, raw_path: str, bronze_root: str) -> LayerRun:
+def store_profiles(
+    spark: SparkSession, layer_root: str, profiles: dict[str, DataFrame], parallelism: int = 4
+) -> dict[str, DataFrame]:
+    """Write profiles as small tables under ``<layer_root>/_profiles``; return them read back."""
+    specs = {name: LayerSpec(df, f"{layer_root}/_profiles/{name}") for name, df in profiles.items()}
+    write_layers(specs, parallelism)
+    return {name: read_layer(spark, spec.root) for name, spec in specs.items()}
+
+
+def bronze_job(
+    spark: SparkSession, raw_path: str, bronze_root: str, parallelism: int = 4
+) -> LayerRun:
     """Raw trips -> canonical names -> bronze layer, then profile what was written.
 
-    Profiles (lazy, over the written files, each reading only the columns it
-    needs): row_count, frequency tables of PASSENGER_COUNT and
-    TRIP_DISTANCE_MILES, the missing-value profile and a one-row JSON sample.
-    The row count is observed during the write, at no extra pass.
+    Profiles, computed over the written files (each scan reads only the
+    columns it needs) and stored under ``<bronze_root>/_profiles``:
+    row_count, frequency tables of PASSENGER_COUNT and TRIP_DISTANCE_MILES,
+    the missing-value profile and a one-row JSON sample. The row count is
+    observed during the write itself, at no extra pass.
     """
     bronze = cleaning.canonical_rename(read_trip_records(spark, raw_path))
     written = write_layer(bronze, bronze_root)
@@ -61,7 +73,7 @@ def bronze_job(spark: SparkSession, raw_path: str, bronze_root: str) -> LayerRun
         "missing_value_profile": profiling.missing_value_profile(layer),
         "json_row_sample": profiling.json_row_sample(layer, 1),
     }
-    return LayerRun(written, layer, profiles)
+    return LayerRun(written, layer, store_profiles(spark, bronze_root, profiles, parallelism))
 
 
 def legacy_bronze_job(
@@ -87,8 +99,8 @@ def silver_schema() -> T.StructType:
 def silver_job(spark: SparkSession, bronze_root: str, silver_root: str) -> LayerRun:
     """Bronze layer -> the six cleaning rules -> Snappy Parquet silver layer.
 
-    Profiles: row_count and the frequency report of the seven cleaned
-    columns, over the written rows.
+    Profiles, over the written rows and stored under ``<silver_root>/_profiles``:
+    row_count and the frequency report of the seven cleaned columns.
     """
     bronze = read_layer(spark, bronze_root, BRONZE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
     written = write_layer(cleaning.clean_trips(bronze), silver_root, compression="snappy")
@@ -97,7 +109,7 @@ def silver_job(spark: SparkSession, bronze_root: str, silver_root: str) -> Layer
         "row_count": _row_count_frame(spark, written.rows),
         "column_frequency_report": profiling.column_frequency_report(layer),
     }
-    return LayerRun(written, layer, profiles)
+    return LayerRun(written, layer, store_profiles(spark, silver_root, profiles))
 
 
 # Output format of each gold mart: fact and volatility marts are header CSV,
@@ -140,10 +152,20 @@ def gold_marts(silver: DataFrame, cube: TripSource) -> dict[str, DataFrame]:
     }
 
 
-def write_mart(df: DataFrame, root: str, fmt: str) -> Written:
-    """Write one mart, partitioned by TRIP_DATE when it has that column."""
+def mart_spec(df: DataFrame, root: str, fmt: str) -> LayerSpec:
+    """How a mart is stored: partitioned by TRIP_DATE when it has that column.
+
+    Rows are first clustered by date so each date folder gets one file; a
+    mart has few rows per date, so no task receives a large share.
+    """
     part = ("TRIP_DATE",) if "TRIP_DATE" in df.columns else ()
-    return write_layer(df, root, fmt, partition_by=part, cluster_partitions=True)
+    return LayerSpec(df, root, fmt, part, cluster_partitions=bool(part))
+
+
+def write_mart(df: DataFrame, root: str, fmt: str) -> Written:
+    """Write one mart (see :func:`mart_spec`)."""
+    spec = mart_spec(df, root, fmt)
+    return write_layer(df, root, fmt, spec.partition_by, cluster_partitions=spec.cluster_partitions)
 
 
 def read_mart(spark: SparkSession, root: str, mart: DataFrame) -> DataFrame:
@@ -166,7 +188,11 @@ class GoldRun:
 
 
 def gold_job(
-    spark: SparkSession, silver_root: str, gold_root: str, marts: list[str] | None = None
+    spark: SparkSession,
+    silver_root: str,
+    gold_root: str,
+    marts: list[str] | None = None,
+    parallelism: int = 4,
 ) -> GoldRun:
     """Silver layer -> the gold marts, each written to ``<gold_root>/<mart>``.
 
@@ -174,17 +200,17 @@ def gold_job(
     to the session's checkpoint folder (cutting its lineage, so a lost
     executor never forces a rescan of silver); twelve marts are built from
     the cube and the two that need trip rows (tip percentiles and idle
-    gaps) scan silver once each.
+    gaps) scan silver once each. Mart writes are independent jobs and are
+    submitted ``parallelism`` at a time.
     """
     silver = read_layer(spark, silver_root, silver_schema())
     checkpoint_dir(spark)
     cube = TripSource(TripSource.cube(silver).df.checkpoint(eager=True), rolled=True)
     built = gold_marts(silver, cube)
     names = marts or list(built)
-    written = {}
-    for name in names:
-        written[name] = write_mart(built[name], f"{gold_root}/{name}", MART_FORMATS[name])
-    return GoldRun(written, {n: built[n] for n in names})
+    specs = {n: mart_spec(built[n], f"{gold_root}/{n}", MART_FORMATS[n]) for n in names}
+    written = write_layers(specs, parallelism)
+    return GoldRun({n: written[n] for n in names}, {n: built[n] for n in names})
 
 
 @dataclass

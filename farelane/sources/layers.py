@@ -19,8 +19,9 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,40 @@ def write_layer(
     return Written(root, version, fmt, rows, tuple(partition_by))
 
 
+@dataclass(frozen=True)
+class LayerSpec:
+    """One table to write: its rows, layer root, format and partition keys."""
+
+    df: DataFrame
+    root: str
+    fmt: str = "parquet"
+    partition_by: tuple[str, ...] = field(default_factory=tuple)
+    cluster_partitions: bool = False
+
+
+def write_layers(specs: Mapping[str, LayerSpec], parallelism: int = 4) -> dict[str, Written]:
+    """Write independent tables as concurrent Spark jobs; returns what was committed.
+
+    Small outputs (marts, profiles) each need only a few tasks, so running
+    their jobs side by side keeps the cluster busy; each write still commits
+    on its own, so a failure leaves the others' new versions visible and a
+    rerun replaces them all.
+    """
+
+    def one(item):
+        name, spec = item
+        return name, write_layer(
+            spec.df,
+            spec.root,
+            spec.fmt,
+            partition_by=spec.partition_by,
+            cluster_partitions=spec.cluster_partitions,
+        )
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(one, specs.items()))
+
+
 def current_layer(spark: SparkSession, root: str) -> Written:
     """The latest committed version of the layer at ``root``."""
     log = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits")
