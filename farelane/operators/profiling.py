@@ -47,11 +47,12 @@ def frequency_table(df: DataFrame, column: str) -> DataFrame:
     ``PERCENTAGE`` of all rows (half up, 2 decimals). Sorted by count
     descending, then value ascending with NULL first.
     """
-    total = _total_rows(df)
     counts = df.groupBy(F.col(column)).agg(F.count(F.lit(1)).alias("count"))
-    return counts.select(
-        column, "count", percent_half_up(F.col("count"), total).alias("PERCENTAGE")
-    ).orderBy(F.col("count").desc(), F.col(column).asc_nulls_first())
+    return (
+        counts.withColumn("_total", _total_rows(df))
+        .select(column, "count", percent_half_up(F.col("count"), F.col("_total")).alias("PERCENTAGE"))
+        .orderBy(F.col("count").desc(), F.col(column).asc_nulls_first())
+    )
 
 
 def _is_blank(c: Column) -> Column:
@@ -136,7 +137,6 @@ def column_frequency_report(
     ``count`` and ``PERCENTAGE`` of all rows; per column the counts sum to
     the row count.
     """
-    total = _total_rows(df)
     pairs = F.array(
         *[
             F.struct(F.lit(c).alias("COLUMN_NAME"), value_text(df, c).alias("VALUE"))
@@ -149,12 +149,16 @@ def column_frequency_report(
         .agg(F.count(F.lit(1)).alias("count"))
     )
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("COLUMN_NAME"))
-    return counts.select(
-        "COLUMN_NAME",
-        "VALUE",
-        "count",
-        percent_half_up(F.col("count"), total).alias("PERCENTAGE"),
-    ).orderBy(order, F.col("count").desc(), F.col("VALUE").asc_nulls_first())
+    return (
+        counts.withColumn("_total", _total_rows(df))
+        .select(
+            "COLUMN_NAME",
+            "VALUE",
+            "count",
+            percent_half_up(F.col("count"), F.col("_total")).alias("PERCENTAGE"),
+        )
+        .orderBy(order, F.col("count").desc(), F.col("VALUE").asc_nulls_first())
+    )
 
 
 def json_row_sample(df: DataFrame, n: int = 1) -> DataFrame:
