@@ -8,6 +8,7 @@ state as one clean run. Jobs return lazy DataFrames over what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,54 +27,91 @@ from farelane.operators import (
 from farelane.operators.cube import TripSource
 from farelane.schema import BRONZE_SCHEMA, SILVER_COLUMNS
 from farelane.session import checkpoint_dir
-from farelane.sources.layers import LayerSpec, Written, read_layer, write_layer, write_layers
+from farelane.sources.layers import (
+    MAIN,
+    TableSpec,
+    Version,
+    Written,
+    commit,
+    new_version,
+    read_layer,
+    read_table,
+    write_layer,
+    write_tables,
+)
 from farelane.sources.trips import read_legacy_trip_records, read_trip_records
 
 
 @dataclass
 class LayerRun:
-    """What a layer job wrote, and the profiles of the written rows."""
+    """What a layer job committed, the written rows, and their profiles."""
 
-    written: Written
+    version: Version
     layer: DataFrame
     profiles: dict[str, DataFrame] = field(default_factory=dict)
 
+    @property
+    def rows(self) -> int:
+        return self.version.tables[MAIN].rows
+
 
 def _row_count_frame(spark: SparkSession, rows: int) -> DataFrame:
     return spark.createDataFrame([(rows,)], "ROW_COUNT bigint")
 
 
-def store_profiles(
-    spark: SparkSession, layer_root: str, profiles: dict[str, DataFrame], parallelism: int = 4
-) -> dict[str, DataFrame]:
-    """Write profiles as small tables under ``<layer_root>/_profiles``; return them read back."""
-    specs = {name: LayerSpec(df, f"{layer_root}/_profiles/{name}") for name, df in profiles.items()}
-    write_layers(specs, parallelism)
-    return {name: read_layer(spark, spec.root) for name, spec in specs.items()}
+def _profiled_layer(
+    spark: SparkSession,
+    rows: DataFrame,
+    root: str,
+    schema: T.StructType,
+    profile: Callable[[DataFrame, int], dict[str, DataFrame]],
+    compression: str | None = "snappy",
+    parallelism: int = 4,
+) -> LayerRun:
+    """Write a layer, profile the written files, store the profiles beside it, commit.
+
+    The profiles go to ``_profiles/<name>`` inside the same version folder
+    and are committed with the layer, so readers see a layer and its
+    profiles from the same run. Each profile reads only the columns it
+    needs from the written files; the row count is observed during the
+    write itself.
+    """
+    version = new_version(root)
+    main = write_tables(root, version, {MAIN: TableSpec(rows, compression=compression)})[MAIN]
+    written_rows = spark.read.schema(schema).parquet(main.path)
+    specs = {
+        f"_profiles/{name}": TableSpec(df)
+        for name, df in profile(written_rows, main.rows).items()
+    }
+    profiles = write_tables(root, version, specs, parallelism)
+    committed = commit(spark, root, version, {MAIN: main, **profiles})
+    stored = {
+        name.removeprefix("_profiles/"): read_table(spark, w) for name, w in profiles.items()
+    }
+    return LayerRun(committed, read_table(spark, main, schema), stored)
 
 
 def bronze_job(
     spark: SparkSession, raw_path: str, bronze_root: str, parallelism: int = 4
 ) -> LayerRun:
-    """Raw trips -> canonical names -> bronze layer, then profile what was written.
+    """Raw trips -> canonical names -> bronze layer, profiled.
 
-    Profiles, computed over the written files (each scan reads only the
-    columns it needs) and stored under ``<bronze_root>/_profiles``:
-    row_count, frequency tables of PASSENGER_COUNT and TRIP_DISTANCE_MILES,
-    the missing-value profile and a one-row JSON sample. The row count is
-    observed during the write itself, at no extra pass.
+    Profiles: row_count, frequency tables of PASSENGER_COUNT and
+    TRIP_DISTANCE_MILES, the missing-value profile of every column and a
+    one-row JSON sample.
     """
+
+    def profile(layer: DataFrame, rows: int) -> dict[str, DataFrame]:
+        return {
+            "row_count": _row_count_frame(spark, rows),
+            "passenger_count_frequency": profiling.frequency_table(layer, "PASSENGER_COUNT"),
+            "trip_distance_frequency": profiling.frequency_table(layer, "TRIP_DISTANCE_MILES"),
+            "missing_value_profile": profiling.missing_value_profile(layer),
+            "json_row_sample": profiling.json_row_sample(layer, 1),
+        }
+
     bronze = cleaning.canonical_rename(read_trip_records(spark, raw_path))
-    written = write_layer(bronze, bronze_root)
-    layer = read_layer(spark, bronze_root, BRONZE_SCHEMA)
-    profiles = {
-        "row_count": _row_count_frame(spark, written.rows),
-        "passenger_count_frequency": profiling.frequency_table(layer, "PASSENGER_COUNT"),
-        "trip_distance_frequency": profiling.frequency_table(layer, "TRIP_DISTANCE_MILES"),
-        "missing_value_profile": profiling.missing_value_profile(layer),
-        "json_row_sample": profiling.json_row_sample(layer, 1),
-    }
-    return LayerRun(written, layer, store_profiles(spark, bronze_root, profiles, parallelism))
+    return _profiled_layer(spark, bronze, bronze_root, BRONZE_SCHEMA, profile, parallelism=parallelism)
 
 
 def legacy_bronze_job(
@@ -83,10 +121,12 @@ def legacy_bronze_job(
     rows = legacy.unified_bronze(
         read_trip_records(spark, raw_path), read_legacy_trip_records(spark, legacy_path)
     )
-    written = write_layer(rows, bronze_root)
     schema = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("SOURCE_SCHEMA", T.StringType())])
-    layer = read_layer(spark, bronze_root, schema)
-    return LayerRun(written, layer, {"row_count": _row_count_frame(spark, written.rows)})
+
+    def profile(layer: DataFrame, n: int) -> dict[str, DataFrame]:
+        return {"row_count": _row_count_frame(spark, n)}
+
+    return _profiled_layer(spark, rows, bronze_root, schema, profile)
 
 
 def silver_schema() -> T.StructType:
@@ -97,19 +137,20 @@ def silver_schema() -> T.StructType:
 
 
 def silver_job(spark: SparkSession, bronze_root: str, silver_root: str) -> LayerRun:
-    """Bronze layer -> the six cleaning rules -> Snappy Parquet silver layer.
+    """Bronze layer -> the six cleaning rules -> Snappy Parquet silver layer, profiled.
 
-    Profiles, over the written rows and stored under ``<silver_root>/_profiles``:
-    row_count and the frequency report of the seven cleaned columns.
+    Profiles: row_count and the frequency report of the seven cleaned columns.
     """
+
+    def profile(layer: DataFrame, rows: int) -> dict[str, DataFrame]:
+        return {
+            "row_count": _row_count_frame(spark, rows),
+            "column_frequency_report": profiling.column_frequency_report(layer),
+        }
+
     bronze = read_layer(spark, bronze_root, BRONZE_SCHEMA).select(*BRONZE_SCHEMA.fieldNames())
-    written = write_layer(cleaning.clean_trips(bronze), silver_root, compression="snappy")
-    layer = read_layer(spark, silver_root, silver_schema())
-    profiles = {
-        "row_count": _row_count_frame(spark, written.rows),
-        "column_frequency_report": profiling.column_frequency_report(layer),
-    }
-    return LayerRun(written, layer, store_profiles(spark, silver_root, profiles))
+    silver = cleaning.clean_trips(bronze)
+    return _profiled_layer(spark, silver, silver_root, silver_schema(), profile, "snappy")
 
 
 # Output format of each gold mart: fact and volatility marts are header CSV,
@@ -152,40 +193,49 @@ def gold_marts(silver: DataFrame, cube: TripSource) -> dict[str, DataFrame]:
     }
 
 
-def mart_spec(df: DataFrame, root: str, fmt: str) -> LayerSpec:
+def mart_spec(df: DataFrame, fmt: str) -> TableSpec:
     """How a mart is stored: partitioned by TRIP_DATE when it has that column.
 
     Rows are first clustered by date so each date folder gets one file; a
     mart has few rows per date, so no task receives a large share.
     """
     part = ("TRIP_DATE",) if "TRIP_DATE" in df.columns else ()
-    return LayerSpec(df, root, fmt, part, cluster_partitions=bool(part))
+    return TableSpec(df, fmt, part, cluster_partitions=bool(part))
 
 
 def write_mart(df: DataFrame, root: str, fmt: str) -> Written:
-    """Write one mart (see :func:`mart_spec`)."""
-    spec = mart_spec(df, root, fmt)
+    """Write one mart as its own layer (see :func:`mart_spec`)."""
+    spec = mart_spec(df, fmt)
     return write_layer(df, root, fmt, spec.partition_by, cluster_partitions=spec.cluster_partitions)
 
 
-def read_mart(spark: SparkSession, root: str, mart: DataFrame) -> DataFrame:
-    """A written mart read back, with ``mart``'s types (TRIP_DATE last if partitioned)."""
+def mart_schema(mart: DataFrame) -> T.StructType:
+    """The stored schema of a mart: TRIP_DATE, if present, moves last."""
     schema = mart.schema
     if "TRIP_DATE" in schema.fieldNames():
         fields = [f for f in schema.fields if f.name != "TRIP_DATE"] + [schema["TRIP_DATE"]]
         schema = T.StructType(fields)
-    return read_layer(spark, root, schema)
+    return schema
+
+
+def read_mart(spark: SparkSession, root: str, mart: DataFrame, table: str = MAIN) -> DataFrame:
+    """A written mart read back, with ``mart``'s types (TRIP_DATE last if partitioned)."""
+    return read_layer(spark, root, mart_schema(mart), table)
 
 
 @dataclass
 class GoldRun:
-    written: dict[str, Written]
+    version: Version
     marts: dict[str, DataFrame]
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        rows = [(name, w.rows) for name, w in self.written.items()]
+        rows = [(name, self.version.tables[name].rows) for name in self.marts]
         return spark.createDataFrame(rows, "MART string, ROW_COUNT bigint")
 
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """A mart of this run read back from its folder."""
+        return read_table(spark, self.version.tables[name], mart_schema(self.marts[name]))
+
 
 def gold_job(
     spark: SparkSession,
@@ -194,23 +244,26 @@ def gold_job(
     marts: list[str] | None = None,
     parallelism: int = 4,
 ) -> GoldRun:
-    """Silver layer -> the gold marts, each written to ``<gold_root>/<mart>``.
+    """Silver layer -> the gold marts, each in its own folder of one gold version.
 
     The silver layer is read once into the trip cube, which is checkpointed
     to the session's checkpoint folder (cutting its lineage, so a lost
     executor never forces a rescan of silver); twelve marts are built from
     the cube and the two that need trip rows (tip percentiles and idle
-    gaps) scan silver once each. Mart writes are independent jobs and are
-    submitted ``parallelism`` at a time.
+    gaps) scan silver once each. Mart writes are independent jobs,
+    submitted ``parallelism`` at a time, and the whole set is committed
+    together: readers never see marts of two different runs.
     """
     silver = read_layer(spark, silver_root, silver_schema())
     checkpoint_dir(spark)
     cube = TripSource(TripSource.cube(silver).df.checkpoint(eager=True), rolled=True)
     built = gold_marts(silver, cube)
     names = marts or list(built)
-    specs = {n: mart_spec(built[n], f"{gold_root}/{n}", MART_FORMATS[n]) for n in names}
-    written = write_layers(specs, parallelism)
-    return GoldRun({n: written[n] for n in names}, {n: built[n] for n in names})
+    version = new_version(gold_root)
+    specs = {n: mart_spec(built[n], MART_FORMATS[n]) for n in names}
+    written = write_tables(gold_root, version, specs, parallelism)
+    committed = commit(spark, gold_root, version, {n: written[n] for n in names})
+    return GoldRun(committed, {n: built[n] for n in names})
 
 
 @dataclass
@@ -220,14 +273,18 @@ class ModelRun:
     scored: DataFrame
 
 
-def ml_job(spark: SparkSession, features_root: str, seed: int = model.SEED) -> ModelRun:
+def ml_job(
+    spark: SparkSession, features_root: str, table: str = MAIN, seed: int = model.SEED
+) -> ModelRun:
     """Stored daily features -> labels -> random 80/20 split -> weighted GBT -> report.
 
-    The features are read by partition discovery (TRIP_DATE from the folder
-    names). The labelled table is checkpointed once: the split, the fit and
-    the scoring all reuse it.
+    ``features_root`` is a layer holding the daily features as ``table``
+    (the main table, or ``daily_ml_features`` of a gold layer). They are
+    read by partition discovery (TRIP_DATE from the folder names). The
+    labelled table is checkpointed once: the split, the fit and the scoring
+    all reuse it.
     """
-    stored = read_layer(spark, features_root)
+    stored = read_layer(spark, features_root, table=table)
     checkpoint_dir(spark)
     labelled = model.revenue_drop_label(stored).checkpoint(eager=True)
     train, test = model.train_test_split(labelled, seed=seed)
@@ -244,7 +301,7 @@ def full_refresh_job(spark: SparkSession, raw_path: str, root: str) -> DataFrame
     bronze = bronze_job(spark, raw_path, f"{root}/bronze")
     silver = silver_job(spark, f"{root}/bronze", f"{root}/silver")
     gold = gold_job(spark, f"{root}/silver", f"{root}/gold")
-    ml_job(spark, f"{root}/gold/daily_ml_features")
-    rows = [("bronze", bronze.written.rows), ("silver", silver.written.rows)]
-    rows += [(name, w.rows) for name, w in gold.written.items()]
+    ml_job(spark, f"{root}/gold", table="daily_ml_features")
+    rows = [("bronze", bronze.rows), ("silver", silver.rows)]
+    rows += [(name, gold.version.tables[name].rows) for name in gold.marts]
     return spark.createDataFrame(rows, "LAYER string, ROW_COUNT bigint")

@@ -3,153 +3,212 @@
 A layer root holds one folder per written version and an append-only
 commit log:
 
-    <root>/v<time>-<id>/...       data files of one run
-    <root>/_commits/*.json        one record per finished write
-
-A write goes to a fresh version folder and is committed only after Spark's
-own job commit succeeded, by appending one record to ``_commits``. Readers
-resolve the latest committed version, so a rerun replaces the visible
-layer whole, a run that stopped midway leaves the previous layer visible
-(its partial folder is never read), and no reader sees a half-written
-layer. Nothing is deleted: old versions stay until an operator's retention
-policy removes them.
+    <root>/v<time>-<id>/            tables of one run (the main table at the
+                                    folder itself, others in subfolders)
+    <root>/_commits/*.json          one record per finished run
+
+A run writes its tables into a fresh version folder and, only after every
+table's Spark job committed, appends one record listing them to
+``_commits``. Readers resolve the latest committed version, so:
+
+* a rerun replaces the visible layer whole, all its tables together;
+* a run that stopped midway leaves the previous version visible, and its
+  partial folder is never read;
+* nothing is deleted: old versions stay until an operator's retention
+  policy removes them.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MAIN = ""  # name of the table stored at the version folder itself
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
-        T.StructField("format", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("partition_by", T.ArrayType(T.StringType())),
+        T.StructField(
+            "tables",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("name", T.StringType()),
+                        T.StructField("format", T.StringType()),
+                        T.StructField("rows", T.LongType()),
+                        T.StructField("partition_by", T.ArrayType(T.StringType())),
+                    ]
+                )
+            ),
+        ),
     ]
 )
 
 
+@dataclass(frozen=True)
+class TableSpec:
+    """One table of a version: its rows, format and partition keys.
+
+    ``cluster_partitions`` shuffles rows by the partition keys first, so each
+    key value is written by one task as one file; that suits small tables
+    (marts) and is off by default, since for large tables it would put a
+    whole hot key in one task.
+    """
+
+    df: DataFrame
+    fmt: str = "parquet"
+    partition_by: tuple[str, ...] = ()
+    cluster_partitions: bool = False
+    compression: str | None = "snappy"
+
+
 @dataclass(frozen=True)
 class Written:
-    """A committed layer version: where it is and how many rows it holds."""
+    """A table written within a version folder."""
 
-    root: str
-    version: str
+    path: str
     format: str
     rows: int
     partition_by: tuple[str, ...] = ()
 
+
+@dataclass(frozen=True)
+class Version:
+    """A committed run: its folder and tables."""
+
+    root: str
+    name: str
+    tables: Mapping[str, Written]
+
     @property
     def path(self) -> str:
-        return f"{self.root}/{self.version}"
+        return f"{self.root}/{self.name}"
 
 
-def _new_version() -> str:
+def new_version(root: str) -> str:
+    """A fresh, time-ordered version folder name under ``root``."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_layer(
-    df: DataFrame,
-    root: str,
-    fmt: str = "parquet",
-    partition_by: Sequence[str] = (),
-    compression: str | None = "snappy",
-    cluster_partitions: bool = False,
-) -> Written:
-    """Write ``df`` as a new version of the layer at ``root`` and commit it.
-
-    ``fmt`` is ``parquet`` or ``csv`` (CSV gets a header line in every
-    file). With ``partition_by`` the rows go to one folder per key value;
-    ``cluster_partitions`` first shuffles rows by those keys so each value
-    is written by one task as one file, which suits small marts (for large
-    tables it would put a whole hot key in one task, so it is off by
-    default). The row count is observed during the write itself.
-    """
-    spark = df.sparkSession
-    version = _new_version()
-    observation = Observation(f"rows_{version}")
-    data = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    if partition_by and cluster_partitions:
-        data = data.repartition(*partition_by)
-    writer = data.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if compression is not None and fmt == "parquet":
-        writer = writer.option("compression", compression)
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.format(fmt).save(f"{root}/{version}")
-    rows = int(observation.get["rows"])
-    record = spark.createDataFrame([(version, fmt, rows, list(partition_by))], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(f"{root}/_commits")
-    return Written(root, version, fmt, rows, tuple(partition_by))
-
+def table_path(root: str, version: str, name: str = MAIN) -> str:
+    return f"{root}/{version}" + (f"/{name}" if name else "")
 
-@dataclass(frozen=True)
-class LayerSpec:
-    """One table to write: its rows, layer root, format and partition keys."""
 
-    df: DataFrame
-    root: str
-    fmt: str = "parquet"
-    partition_by: tuple[str, ...] = field(default_factory=tuple)
-    cluster_partitions: bool = False
+def write_table(spec: TableSpec, path: str) -> Written:
+    """Write one table to a new folder; the row count is observed during the write."""
+    observation = Observation(f"rows_{uuid.uuid4().hex}")
+    data = spec.df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    if spec.partition_by and spec.cluster_partitions:
+        data = data.repartition(*spec.partition_by)
+    writer = data.write.mode("errorifexists")
+    if spec.partition_by:
+        writer = writer.partitionBy(*spec.partition_by)
+    if spec.compression is not None and spec.fmt == "parquet":
+        writer = writer.option("compression", spec.compression)
+    if spec.fmt == "csv":
+        writer = writer.option("header", True)
+    writer.format(spec.fmt).save(path)
+    return Written(path, spec.fmt, int(observation.get["rows"]), tuple(spec.partition_by))
 
 
-def write_layers(specs: Mapping[str, LayerSpec], parallelism: int = 4) -> dict[str, Written]:
-    """Write independent tables as concurrent Spark jobs; returns what was committed.
+def write_tables(
+    root: str, version: str, tables: Mapping[str, TableSpec], parallelism: int = 4
+) -> dict[str, Written]:
+    """Write tables into a version folder without committing it.
 
-    Small outputs (marts, profiles) each need only a few tasks, so running
-    their jobs side by side keeps the cluster busy; each write still commits
-    on its own, so a failure leaves the others' new versions visible and a
-    rerun replaces them all.
+    Independent tables are written as concurrent Spark jobs (small outputs
+    need few tasks each, so running them side by side keeps executors
+    busy). A table named :data:`MAIN` is written first, at the folder itself.
     """
+    written: dict[str, Written] = {}
+    if MAIN in tables:
+        written[MAIN] = write_table(tables[MAIN], table_path(root, version))
+    others = [(n, s) for n, s in tables.items() if n != MAIN]
 
     def one(item):
         name, spec = item
-        return name, write_layer(
-            spec.df,
-            spec.root,
-            spec.fmt,
-            partition_by=spec.partition_by,
-            cluster_partitions=spec.cluster_partitions,
-        )
+        return name, write_table(spec, table_path(root, version, name))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return dict(pool.map(one, specs.items()))
+        written.update(pool.map(one, others))
+    return written
+
+
+def commit(spark: SparkSession, root: str, version: str, written: Mapping[str, Written]) -> Version:
+    """Make a fully written version the current one."""
+    record = [
+        (
+            version,
+            [(name, w.format, w.rows, list(w.partition_by)) for name, w in written.items()],
+        )
+    ]
+    spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+        f"{root}/_commits"
+    )
+    return Version(root, version, dict(written))
 
 
-def current_layer(spark: SparkSession, root: str) -> Written:
+def write_layer(
+    df: DataFrame,
+    root: str,
+    fmt: str = "parquet",
+    partition_by: tuple[str, ...] = (),
+    compression: str | None = "snappy",
+    cluster_partitions: bool = False,
+) -> Written:
+    """Write ``df`` as the main table of a new version of ``root`` and commit it."""
+    version = new_version(root)
+    spec = TableSpec(df, fmt, tuple(partition_by), cluster_partitions, compression)
+    written = write_tables(root, version, {MAIN: spec})
+    commit(df.sparkSession, root, version, written)
+    return written[MAIN]
+
+
+def current_version(spark: SparkSession, root: str) -> Version:
     """The latest committed version of the layer at ``root``."""
     log = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits")
     latest = log.orderBy(F.col("version").desc()).limit(1).collect()
     if not latest:
         raise FileNotFoundError(f"no committed layer under {root}")
     rec = latest[0]
-    return Written(root, rec["version"], rec["format"], rec["rows"], tuple(rec["partition_by"] or ()))
+    tables = {
+        t["name"]: Written(
+            table_path(root, rec["version"], t["name"]),
+            t["format"],
+            t["rows"],
+            tuple(t["partition_by"] or ()),
+        )
+        for t in rec["tables"]
+    }
+    return Version(root, rec["version"], tables)
 
 
-def read_layer(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    """Rows of the latest committed version of a layer.
+def read_table(spark: SparkSession, written: Written, schema: T.StructType | None = None) -> DataFrame:
+    """Rows of one written table.
 
-    Partition columns are recovered from the folder names and come last.
-    A ``schema`` (required for CSV) lists the file columns followed by the
-    partition columns.
+    Partition columns are recovered from folder names and come last. A
+    ``schema`` (required for CSV) lists the file columns, then the partition
+    columns.
     """
-    layer = current_layer(spark, root)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    if layer.format == "csv":
+    if written.format == "csv":
         if schema is None:
-            raise ValueError("reading a CSV layer needs its schema")
-        return reader.option("header", True).csv(layer.path)
-    return reader.parquet(layer.path)
+            raise ValueError("reading a CSV table needs its schema")
+        return reader.option("header", True).csv(written.path)
+    return reader.parquet(written.path)
+
+
+def read_layer(
+    spark: SparkSession, root: str, schema: T.StructType | None = None, table: str = MAIN
+) -> DataFrame:
+    """Rows of a table of the latest committed version of a layer."""
+    return read_table(spark, current_version(spark, root).tables[table], schema)

@@ -75,12 +75,30 @@ def test_bronze_and_silver_jobs(spark, sf0001, scratch):
     raw = os.path.join(sf0001, "trip_records.parquet")
     bronze = jobs.bronze_job(spark, raw, os.path.join(scratch, "bronze"))
     n = trip_records_in(spark, sf0001).count()
-    assert bronze.written.rows == n == bronze.layer.count()
+    assert bronze.rows == n == bronze.layer.count()
     assert bronze.profiles["row_count"].first()[0] == n
     assert bronze.profiles["passenger_count_frequency"].agg(F.sum("count")).first()[0] == n
     assert bronze.profiles["json_row_sample"].count() == 1
     silver = jobs.silver_job(spark, os.path.join(scratch, "bronze"), os.path.join(scratch, "silver"))
-    assert silver.written.rows == n
+    assert silver.rows == n
     assert len(silver.layer.columns) == 25
     again = jobs.silver_job(spark, os.path.join(scratch, "bronze"), os.path.join(scratch, "silver"))
     assert again.layer.exceptAll(silver.layer).count() == 0
+
+
+def test_gold_job_commits_all_marts_together(spark, sf0001, scratch):
+    raw = os.path.join(sf0001, "trip_records.parquet")
+    jobs.bronze_job(spark, raw, os.path.join(scratch, "bronze"))
+    jobs.silver_job(spark, os.path.join(scratch, "bronze"), os.path.join(scratch, "silver"))
+    gold_root = os.path.join(scratch, "gold")
+    first = jobs.gold_job(spark, os.path.join(scratch, "silver"), gold_root)
+    assert set(first.version.tables) == set(jobs.MART_FORMATS)
+    for name in ("trip_fact_daily", "revenue_volatility_weekly", "driver_cheat_sheet", "daily_ml_features"):
+        stored = first.read(spark, name)
+        built = first.marts[name].select(*stored.columns)
+        assert stored.exceptAll(built).count() == 0 and built.exceptAll(stored).count() == 0
+        assert stored.count() == first.version.tables[name].rows
+    again = jobs.gold_job(spark, os.path.join(scratch, "silver"), gold_root, marts=["trip_fact_daily"])
+    current = jobs.read_mart(spark, gold_root, first.marts["trip_fact_daily"], "trip_fact_daily")
+    assert again.version.name != first.version.name
+    assert current.count() == again.version.tables["trip_fact_daily"].rows
