@@ -138,6 +138,34 @@ MAX_IDLE_MINUTES = 30
 FAST_PICKUP_MINUTES = 5
 
 
+_MAX_SLICE_SECONDS = 1800
+
+
+def _micros(ts: str):
+    """Wall-clock microseconds since the epoch of a ``timestamp_ntz`` column."""
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return F.timestamp_diff("MICROSECOND", epoch, F.col(ts))
+
+
+def _order_key(offset_us, dropoff_us, zone):
+    """(pickup offset in slice, drop-off, zone) packed into one decimal(38, 0).
+
+    Ordering the packed key equals ordering the triple with NULLs lowest,
+    as the window does, so the last trip of a slice is found by
+    ``max_by`` in a hash aggregate instead of by sorting trips. The
+    offset is below 1800 s in microseconds (< 2**31), the drop-off shifted
+    to 1..2**62 and the zone to 1..2**32: 126 bits, within 38 digits.
+    """
+    dec = "decimal(38,0)"
+    d_key = F.coalesce(dropoff_us + F.lit(2**61 + 1), F.lit(0)).cast(dec)
+    z_key = F.coalesce(zone.cast("long") + F.lit(2**31 + 1), F.lit(0)).cast(dec)
+    return (
+        F.coalesce(offset_us, F.lit(0)).cast(dec) * F.expr(f"CAST({2**95} AS DECIMAL(38,0))")
+        + d_key * F.lit(2**33).cast(dec)
+        + z_key
+    ).cast(dec)
+
+
 def next_pickup_gaps(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
     """Idle seconds from each drop-off to the next pickup among trips ending alike.
 
@@ -149,14 +177,20 @@ def next_pickup_gaps(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
     window task. Each group is therefore cut into slices of ``slice_seconds``
     of pickup time and the window runs per (group, slice). Only the last trip
     of a slice lacks a successor there; its successor is the first trip of
-    the group's next non-empty slice, found with a second window over one row
-    per (group, slice). No trip-level join or shuffle beyond the first
-    window's is needed.
+    the group's next non-empty slice. The first pickup and the last trip of
+    every slice come from one hash aggregate (partial aggregation shrinks
+    each map task's trips to one row per slice), and a second window over
+    that small table pairs each slice with the next. No trip-level join is
+    needed and no task ever holds a whole group.
 
     Returns DROP_OFF_TAXI_ZONE_ID, PICKUP_TAXI_ZONE_ID (of the current trip),
     HOUR, DOW and _gap_s (NULL when there is no successor).
     """
-    p_s, d_s = F.unix_timestamp(PICKUP), F.unix_timestamp(DROPOFF)
+    if not 0 < slice_seconds <= _MAX_SLICE_SECONDS:
+        raise ValueError(f"slice_seconds must be in 1..{_MAX_SLICE_SECONDS}")
+    slice_us = slice_seconds * 1_000_000
+    p_us = _micros(PICKUP)
+    slice_id = F.floor(p_us / F.lit(slice_us))
     trips = silver.select(
         DROPOFF_ZONE,
         PICKUP_ZONE,
@@ -164,9 +198,10 @@ def next_pickup_gaps(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
         day_of_week(DROPOFF).alias("DOW"),
         F.col(PICKUP).alias("_p"),
         F.col(DROPOFF).alias("_d"),
-        p_s.alias("_p_s"),
-        d_s.alias("_d_s"),
-        F.floor(p_s / F.lit(slice_seconds)).alias("_slice"),
+        F.unix_timestamp(PICKUP).alias("_p_s"),
+        F.unix_timestamp(DROPOFF).alias("_d_s"),
+        slice_id.alias("_slice"),
+        _order_key(p_us - slice_id * F.lit(slice_us), _micros(DROPOFF), F.col(PICKUP_ZONE)).alias("_key"),
     )
     group = [DROPOFF_ZONE, "HOUR", "DOW"]
     order = [F.col("_p").asc_nulls_first(), F.col("_d").asc_nulls_first(), F.col(PICKUP_ZONE).asc_nulls_first()]
@@ -175,17 +210,16 @@ def next_pickup_gaps(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
     inner = with_next.where(F.col("_next_p_s").isNotNull()).select(
         *group, PICKUP_ZONE, (F.col("_next_p_s") - F.col("_d_s")).alias("_gap_s")
     )
-    # One row per (group, slice): its first pickup and its last trip. A
-    # struct compares field by field with NULL lowest, like the window order.
     ends = trips.groupBy(*group, "_slice").agg(
         F.min("_p_s").alias("_first_p_s"),
-        F.max(F.struct("_p", "_d", PICKUP_ZONE, "_d_s")).alias("_last"),
+        F.max_by(PICKUP_ZONE, "_key").alias("_last_zone"),
+        F.max_by("_d_s", "_key").alias("_last_d_s"),
     )
     across = Window.partitionBy(*group).orderBy(F.col("_slice").asc_nulls_first())
     boundary = ends.withColumn("_next_first_p_s", F.lead("_first_p_s").over(across)).select(
         *group,
-        F.col(f"_last.{PICKUP_ZONE}").alias(PICKUP_ZONE),
-        (F.col("_next_first_p_s") - F.col("_last._d_s")).alias("_gap_s"),
+        F.col("_last_zone").alias(PICKUP_ZONE),
+        (F.col("_next_first_p_s") - F.col("_last_d_s")).alias("_gap_s"),
     )
     return inner.unionByName(boundary)
 

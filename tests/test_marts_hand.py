@@ -179,7 +179,7 @@ def _monday_into_zone_9(spark):
                           trip(2, "10:15", "10:25"), trip(2, "10:55", "10:59")])
 
 
-@pytest.mark.parametrize("slice_seconds", [60, 600, 86400])
+@pytest.mark.parametrize("slice_seconds", [60, 600, 1800])
 def test_next_pickup(spark, slice_seconds):
     out = recommend.next_pickup_recommendation(_monday_into_zone_9(spark), slice_seconds=slice_seconds)
     assert rows(out, ["PICKUP_TAXI_ZONE_ID"]) == [
@@ -198,13 +198,39 @@ def test_next_pickup_tied_pickups(spark):
     assert [r._gap_s for r in gaps.collect()] == [120]
 
 
-def test_next_pickup_slices_match_one_window(spark, sf001):
+def _gaps_by_one_window(trips):
+    """Brute force: one window over each whole (drop-off zone, hour, weekday) group."""
+    from pyspark.sql import Window
+
+    group = ["DROP_OFF_TAXI_ZONE_ID", "HOUR", "DOW"]
+    keyed = trips.select(
+        "DROP_OFF_TAXI_ZONE_ID",
+        "PICKUP_TAXI_ZONE_ID",
+        F.hour("METER_DISENGAGED_AT").alias("HOUR"),
+        F.dayofweek("METER_DISENGAGED_AT").alias("DOW"),
+        "METER_ENGAGED_AT",
+        "METER_DISENGAGED_AT",
+    )
+    w = Window.partitionBy(*group).orderBy(
+        F.col("METER_ENGAGED_AT").asc_nulls_first(),
+        F.col("METER_DISENGAGED_AT").asc_nulls_first(),
+        F.col("PICKUP_TAXI_ZONE_ID").asc_nulls_first(),
+    )
+    nxt = F.lead(F.unix_timestamp("METER_ENGAGED_AT")).over(w)
+    return keyed.select(
+        *group, "PICKUP_TAXI_ZONE_ID", (nxt - F.unix_timestamp("METER_DISENGAGED_AT")).alias("_gap_s")
+    )
+
+
+@pytest.mark.parametrize("slice_seconds", [1, 300, 1800])
+def test_next_pickup_slices_match_one_window(spark, sf001, slice_seconds):
     from farelane.operators.cleaning import silver_from_raw
     from farelane.sources.trips import trip_records_in
 
     trips = silver_from_raw(trip_records_in(spark, sf001))
-    sliced = recommend.next_pickup_gaps(trips, slice_seconds=300)
-    whole = recommend.next_pickup_gaps(trips, slice_seconds=10**9)
+    sliced = recommend.next_pickup_gaps(trips, slice_seconds=slice_seconds).where("_gap_s IS NOT NULL")
+    whole = _gaps_by_one_window(trips).where("_gap_s IS NOT NULL")
+    assert sliced.count() > 0
     assert sliced.exceptAll(whole).count() == 0 and whole.exceptAll(sliced).count() == 0
 
 
