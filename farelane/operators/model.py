@@ -193,7 +193,7 @@ def walk_forward_backtest(
     labelled: DataFrame,
     min_history: int = 28,
     seed: int = SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Score each Monday-start week with a model trained only on earlier days.
 
