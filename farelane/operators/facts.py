@@ -12,14 +12,15 @@ the gold job builds once for many marts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions import day_of_week, hour_of, is_weekend_name
+from farelane.functions import day_of_week, exact_avg, exact_sum, hour_of, is_weekend_name, trip_date
 from farelane.operators.cleaning import SILVER_TRIPS_SQL
 from farelane.operators.cube import TripSource
 from farelane.schema import (
     DISTANCE,
+    DROPOFF_ZONE,
     DURATION,
     FARE,
     PICKUP,
@@ -177,6 +178,94 @@ def tip_profile(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+
+# Payment method codes of the meter feed and their names.
+PAYMENT_METHODS = {
+    0: "unreconciled",
+    1: "card",
+    2: "cash",
+    3: "no charge",
+    4: "dispute",
+    5: "unknown",
+}
+
+
+def payment_method_name(code: Column) -> Column:
+    """Name of a payment method code; NULL for codes outside the list."""
+    names = F.create_map(*[F.lit(x) for pair in PAYMENT_METHODS.items() for x in pair])
+    return F.element_at(names, code.cast("int"))
+
+
+def payment_mix_daily(silver: DataFrame) -> DataFrame:
+    """Trips, revenue and tips per pickup date and payment method.
+
+    Tips are recorded for card payments only, so TIPPED_TRIP_SHARE (trips
+    with a tip > 0 over trips) shows how much of the tip picture each day's
+    payment mix can reveal.
+    """
+    code = F.col("PAYMENT_METHOD_CODE")
+    keyed = silver.select(
+        trip_date(PICKUP).alias("TRIP_DATE"), "PAYMENT_METHOD_CODE", TOTAL, TIP
+    )
+    return (
+        keyed.groupBy("TRIP_DATE", "PAYMENT_METHOD_CODE")
+        .agg(
+            F.count(F.lit(1)).alias("TOTAL_TRIPS"),
+            exact_sum(TOTAL).alias("TOTAL_REVENUE_USD"),
+            exact_sum(TIP).alias("TOTAL_TIP_USD"),
+            F.count_if(F.col(TIP) > 0).alias("_tipped"),
+        )
+        .select(
+            "TRIP_DATE",
+            "PAYMENT_METHOD_CODE",
+            payment_method_name(code).alias("PAYMENT_METHOD"),
+            "TOTAL_TRIPS",
+            "TOTAL_REVENUE_USD",
+            "TOTAL_TIP_USD",
+            (F.col("_tipped") / F.col("TOTAL_TRIPS")).alias("TIPPED_TRIP_SHARE"),
+        )
+    )
+
+
+def zone_flow_matrix(silver: DataFrame) -> DataFrame:
+    """Trips and means per (pickup zone, drop-off zone) pair, all dates pooled.
+
+    The origin-destination matrix behind routing and pricing questions. A
+    busy pair is collapsed by partial aggregation before the shuffle.
+    """
+    return silver.groupBy(PICKUP_ZONE, DROPOFF_ZONE).agg(
+        F.count(F.lit(1)).alias("TRIPS"),
+        exact_avg(DURATION).alias("AVERAGE_DURATION_MINUTES"),
+        exact_avg(DISTANCE).alias("AVERAGE_DISTANCE_MILES"),
+        exact_avg(TOTAL).alias("AVERAGE_TOTAL_USD"),
+    )
+
+
+# Payment code the meter feed uses for disputed trips.
+DISPUTE_CODE = 4
+
+
+def refund_dispute_daily(silver: DataFrame) -> DataFrame:
+    """Refunds, disputes and zero fares per pickup date, as a revenue-quality check.
+
+    REFUND_TRIPS have a negative total charge and REFUNDED_USD is their
+    total, as a positive amount; DISPUTE_TRIPS have payment code 4;
+    ZERO_FARE_TRIPS have a base fare of exactly 0.
+    """
+    refund = F.col(TOTAL) < 0
+    return (
+        silver.select(trip_date(PICKUP).alias("TRIP_DATE"), TOTAL, FARE, "PAYMENT_METHOD_CODE")
+        .groupBy("TRIP_DATE")
+        .agg(
+            F.count(F.lit(1)).alias("TOTAL_TRIPS"),
+            F.count_if(refund).alias("REFUND_TRIPS"),
+            F.coalesce(-exact_sum(F.when(refund, F.col(TOTAL))), F.lit(0.0)).alias("REFUNDED_USD"),
+            F.count_if(F.col("PAYMENT_METHOD_CODE") == DISPUTE_CODE).alias("DISPUTE_TRIPS"),
+            F.count_if(F.col(FARE) == 0).alias("ZERO_FARE_TRIPS"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) of each mart over the raw ``trip_records`` view.
 _SILVER = f"WITH silver AS ({SILVER_TRIPS_SQL})"
 _DATE = "CAST(METER_ENGAGED_AT AS DATE)"
@@ -237,3 +326,32 @@ SELECT PICKUP_TAXI_ZONE_ID, {_HOUR} AS HOUR, {dow("METER_ENGAGED_AT")} AS DOW,
   quantile_disc(TIP_AMOUNT_USD / BASE_FARE_AMOUNT_USD, 0.75) AS HIGH_TIP_ZONE
 FROM silver WHERE BASE_FARE_AMOUNT_USD > 0 GROUP BY 1, 2, 3
 """
+
+PAYMENT_MIX_DAILY_SQL = f"""{_SILVER}
+SELECT {_DATE} AS TRIP_DATE, PAYMENT_METHOD_CODE,
+  CASE PAYMENT_METHOD_CODE WHEN 0 THEN 'unreconciled' WHEN 1 THEN 'card' WHEN 2 THEN 'cash'
+    WHEN 3 THEN 'no charge' WHEN 4 THEN 'dispute' WHEN 5 THEN 'unknown' END AS PAYMENT_METHOD,
+  count(*) AS TOTAL_TRIPS,
+  {xsum("TOTAL_CHARGE_AMOUNT_USD")} AS TOTAL_REVENUE_USD,
+  {xsum("TIP_AMOUNT_USD")} AS TOTAL_TIP_USD,
+  count(*) FILTER (WHERE TIP_AMOUNT_USD > 0) / count(*) AS TIPPED_TRIP_SHARE
+FROM silver GROUP BY 1, 2
+"""
+
+ZONE_FLOW_MATRIX_SQL = f"""{_SILVER}
+SELECT PICKUP_TAXI_ZONE_ID, DROP_OFF_TAXI_ZONE_ID, count(*) AS TRIPS,
+  {xavg("TRIP_DURATION_IN_MINUTES")} AS AVERAGE_DURATION_MINUTES,
+  {xavg("TRIP_DISTANCE_MILES")} AS AVERAGE_DISTANCE_MILES,
+  {xavg("TOTAL_CHARGE_AMOUNT_USD")} AS AVERAGE_TOTAL_USD
+FROM silver GROUP BY 1, 2
+"""
+
+REFUND_DISPUTE_DAILY_SQL = f"""{_SILVER}
+SELECT {_DATE} AS TRIP_DATE, count(*) AS TOTAL_TRIPS,
+  count(*) FILTER (WHERE TOTAL_CHARGE_AMOUNT_USD < 0) AS REFUND_TRIPS,
+  coalesce(-{xsum("CASE WHEN TOTAL_CHARGE_AMOUNT_USD < 0 THEN TOTAL_CHARGE_AMOUNT_USD END")}, 0.0)
+    AS REFUNDED_USD,
+  count(*) FILTER (WHERE PAYMENT_METHOD_CODE = 4) AS DISPUTE_TRIPS,
+  count(*) FILTER (WHERE BASE_FARE_AMOUNT_USD = 0) AS ZERO_FARE_TRIPS
+FROM silver GROUP BY 1
+"""

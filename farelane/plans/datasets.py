@@ -145,6 +145,21 @@ def tip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.tip_profile(_silver(spark, data_dir))
 
 
+def payment_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and tips per pickup date and payment method."""
+    return facts.payment_mix_daily(_silver(spark, data_dir))
+
+
+def zone_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and means per (pickup zone, drop-off zone) pair."""
+    return facts.zone_flow_matrix(_silver(spark, data_dir))
+
+
+def refund_dispute_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds, disputes and zero fares per pickup date."""
+    return facts.refund_dispute_daily(_silver(spark, data_dir))
+
+
 def zone_demand_hourly_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly zone demand labelled with borough, zone and service zone."""
     return zones.zone_demand_hourly_named(_silver(spark, data_dir), taxi_zones_in(spark, data_dir))

@@ -17,6 +17,9 @@ CASES = [
     (datasets.fleet_supply_demand, facts.FLEET_SUPPLY_DEMAND_SQL),
     (datasets.shift_change_uplift, facts.SHIFT_CHANGE_UPLIFT_SQL),
     (datasets.tip_profile, facts.TIP_PROFILE_SQL),
+    (datasets.payment_mix_daily, facts.PAYMENT_MIX_DAILY_SQL),
+    (datasets.zone_flow_matrix, facts.ZONE_FLOW_MATRIX_SQL),
+    (datasets.refund_dispute_daily, facts.REFUND_DISPUTE_DAILY_SQL),
 ]
 
 

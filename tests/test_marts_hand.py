@@ -293,3 +293,34 @@ def test_marts_do_not_change_under_repartition(spark, sf001):
 def test_trip_source_over_cube_equals_rows(spark, saturday):
     cube = TripSource.cube(saturday)
     assert rows(facts.trip_fact_hourly(cube), ["TRIP_HOUR"]) == rows(facts.trip_fact_hourly(saturday), ["TRIP_HOUR"])
+
+
+def test_refunds_disputes_and_payment_mix(spark):
+    t = ts("2025-01-06 09:00:00")
+    df = silver(spark, [
+        {"METER_ENGAGED_AT": t, "minutes": 5, "TOTAL_CHARGE_AMOUNT_USD": -12.5, "PAYMENT_METHOD_CODE": 4},
+        {"METER_ENGAGED_AT": t, "minutes": 5, "TOTAL_CHARGE_AMOUNT_USD": 20.0, "BASE_FARE_AMOUNT_USD": 0.0,
+         "PAYMENT_METHOD_CODE": 2},
+        {"METER_ENGAGED_AT": t, "minutes": 5, "TOTAL_CHARGE_AMOUNT_USD": 30.0, "TIP_AMOUNT_USD": 5.0,
+         "PAYMENT_METHOD_CODE": 1},
+        {"METER_ENGAGED_AT": t, "minutes": 5, "TOTAL_CHARGE_AMOUNT_USD": 10.0, "PAYMENT_METHOD_CODE": 9},
+    ])
+    row = facts.refund_dispute_daily(df).first()
+    assert (row.TOTAL_TRIPS, row.REFUND_TRIPS, row.REFUNDED_USD, row.DISPUTE_TRIPS, row.ZERO_FARE_TRIPS) == (
+        4, 1, 12.5, 1, 1,
+    )
+    mix = {r.PAYMENT_METHOD_CODE: r for r in facts.payment_mix_daily(df).collect()}
+    assert mix[1].PAYMENT_METHOD == "card" and mix[1].TIPPED_TRIP_SHARE == 1.0 and mix[1].TOTAL_TIP_USD == 5.0
+    assert mix[4].PAYMENT_METHOD == "dispute" and mix[4].TOTAL_REVENUE_USD == -12.5
+    assert mix[9].PAYMENT_METHOD is None
+
+
+def test_zone_flow_matrix(spark):
+    t = ts("2025-01-06 09:00:00")
+    df = silver(spark, [
+        {"METER_ENGAGED_AT": t, "minutes": 10, "PICKUP_TAXI_ZONE_ID": 1, "DROP_OFF_TAXI_ZONE_ID": 2},
+        {"METER_ENGAGED_AT": t, "minutes": 20, "PICKUP_TAXI_ZONE_ID": 1, "DROP_OFF_TAXI_ZONE_ID": 2},
+        {"METER_ENGAGED_AT": t, "minutes": 5, "PICKUP_TAXI_ZONE_ID": 2, "DROP_OFF_TAXI_ZONE_ID": 1},
+    ])
+    got = rows(facts.zone_flow_matrix(df), ["PICKUP_TAXI_ZONE_ID"])
+    assert [(r[0], r[1], r[2], r[3]) for r in got] == [(1, 2, 2, 15.0), (2, 1, 1, 5.0)]
