@@ -429,8 +429,13 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_source(data_dir: str) -> feed.FeedSource:
-    """The stored feed of a data folder, replayed as a stream in arrival order."""
-    return feed.FeedSource(data_dir.rstrip("/"), file_glob="trip_feed.parquet")
+    """The stored feed of a data folder, replayed as a stream in arrival order.
+
+    The feed may be stored as one file or as a folder of files. The file
+    stream source accepts either when it is named by a glob pattern, so the
+    last letter is written as a one-letter class.
+    """
+    return feed.FeedSource(f"{data_dir.rstrip('/')}/trip_feed.parque[t]")
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
