@@ -162,20 +162,16 @@ def column_frequency_report(
 
 
 def json_row_sample(df: DataFrame, n: int = 1) -> DataFrame:
-    """Up to ``n`` rows as JSON text, the same rows on every run over the same input.
+    """Up to ``n`` rows as JSON text: the first rows in storage order.
 
-    Rows are chosen by the smallest hash of their whole content (ties broken
-    by the values), a top-k that keeps ``n`` rows per partition and never
-    sorts the table. NULL fields are omitted; timestamps are ISO-8601 local
+    Over the same files the same rows come back on every run (Spark packs
+    file splits in a fixed order and the limit keeps the first partitions'
+    rows first), and only the first split needs to be read, however large
+    the table. NULL fields are omitted; timestamps are ISO-8601 local
     date-times.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    picked = (
-        df.withColumn("_h", F.xxhash64(*cols))
-        .orderBy(F.col("_h"), *[c.asc_nulls_first() for c in cols])
-        .limit(n)
-    )
-    return picked.select(F.to_json(F.struct(*cols)).alias("JSON"))
+    return df.limit(n).select(F.to_json(F.struct(*cols)).alias("JSON"))
 
 
 # Reference SQL (DuckDB) over the raw ``trip_records`` view.
