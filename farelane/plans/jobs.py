@@ -25,7 +25,7 @@ from farelane.operators import (
     volatility,
 )
 from farelane.operators.cube import TripSource
-from farelane.schema import BRONZE_SCHEMA, SILVER_COLUMNS
+from farelane.schema import BRONZE_SCHEMA, SILVER_SCHEMA
 from farelane.session import checkpoint_dir
 from farelane.sources.layers import (
     MAIN,
@@ -130,10 +130,8 @@ def legacy_bronze_job(
 
 
 def silver_schema() -> T.StructType:
-    added = [T.StructField(c, T.IntegerType()) for c in SILVER_COLUMNS[20:24]]
-    return T.StructType(
-        BRONZE_SCHEMA.fields + added + [T.StructField(SILVER_COLUMNS[24], T.DoubleType())]
-    )
+    """Declared schema of the silver layer: 20 canonical columns, 4 flags, duration."""
+    return SILVER_SCHEMA
 
 
 def silver_job(spark: SparkSession, bronze_root: str, silver_root: str) -> LayerRun:

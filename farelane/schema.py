@@ -118,6 +118,12 @@ SILVER_ADDED_COLUMNS = [
 ]
 SILVER_COLUMNS = BRONZE_COLUMNS + SILVER_ADDED_COLUMNS
 
+SILVER_SCHEMA = T.StructType(
+    BRONZE_SCHEMA.fields
+    + [T.StructField(c, T.IntegerType(), True) for c in SILVER_ADDED_COLUMNS[:-1]]
+    + [T.StructField(SILVER_ADDED_COLUMNS[-1], T.DoubleType(), True)]
+)
+
 # Short names for the silver columns the marts use.
 PICKUP = "METER_ENGAGED_AT"
 DROPOFF = "METER_DISENGAGED_AT"

@@ -78,3 +78,46 @@ def test_late_trips_and_reports(spark, sf001):
     late = feed.late_trips(cleaning.canonical_rename(stored.dropDuplicates(["message_id"])))
     assert late.count() == profile.agg(F.sum("LATE_MESSAGES")).first()[0]
     assert late.agg(F.min("LATENESS_MINUTES")).first()[0] > 24 * 60
+
+
+def test_silver_late_and_zone_streams_restart(spark, sf0001, scratch, feed_chunks):
+    chunks = feed_chunks
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    source = feed.FeedSource(landing, max_files_per_trigger=2)
+    distinct = _distinct_feed(spark, sf0001)
+    runs = {
+        "silver": (feed.feed_silver_stream, cleaning.clean_trips(cleaning.canonical_rename(distinct))),
+        "late": (feed.feed_late_trips, feed.late_trips(cleaning.canonical_rename(distinct))),
+        "zone": (
+            feed.feed_zone_demand_hourly_stream,
+            facts.zone_demand_hourly(cleaning.clean_trips(cleaning.canonical_rename(distinct))),
+        ),
+    }
+    _land(landing, range(0, 3), chunks)
+    for name, (run, _) in runs.items():
+        run(spark, source, os.path.join(scratch, name), os.path.join(scratch, f"{name}-ckpt"))
+    _land(landing, range(3, 6), chunks)
+    for name, (run, expected) in runs.items():
+        result = run(spark, source, os.path.join(scratch, name), os.path.join(scratch, f"{name}-ckpt"))
+        assert result.exceptAll(expected).count() == 0, name
+        assert expected.exceptAll(result).count() == 0, name
+
+
+def test_legacy_bronze_keeps_every_row(spark, sf0001, scratch):
+    from farelane.plans import jobs
+    from farelane.sources.trips import legacy_trip_records_in, trip_records_in
+
+    run = jobs.legacy_bronze_job(
+        spark,
+        os.path.join(sf0001, "trip_records.parquet"),
+        os.path.join(sf0001, "trip_records_legacy.parquet"),
+        os.path.join(scratch, "bronze"),
+    )
+    current = trip_records_in(spark, sf0001).count()
+    legacy = legacy_trip_records_in(spark, sf0001).count()
+    counts = {r.SOURCE_SCHEMA: r["count"] for r in run.layer.groupBy("SOURCE_SCHEMA").count().collect()}
+    assert counts == {"current": current, "legacy": legacy}
+    assert run.layer.where("SOURCE_SCHEMA = 'legacy'").agg(
+        F.count("MTA_CBD_CONGESTION_FEE_AMOUNT_USD")
+    ).first()[0] == 0
