@@ -173,42 +173,69 @@ def next_pickup_gaps(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
     ordered by pickup, drop-off, then pickup zone; each trip's gap is the
     next trip's pickup minus its own drop-off, in whole epoch seconds.
 
-    A busy group can hold a large share of all trips, far too many for one
-    window task. Each group is therefore cut into slices of ``slice_seconds``
-    of pickup time and the window runs per (group, slice). Only the last trip
-    of a slice lacks a successor there; its successor is the first trip of
-    the group's next non-empty slice. The first pickup and the last trip of
-    every slice come from one hash aggregate (partial aggregation shrinks
-    each map task's trips to one row per slice), and a second window over
-    that small table pairs each slice with the next. No trip-level join is
-    needed and no task ever holds a whole group.
-
     Returns DROP_OFF_TAXI_ZONE_ID, PICKUP_TAXI_ZONE_ID (of the current trip),
-    HOUR, DOW and _gap_s (NULL when there is no successor).
+    HOUR, DOW, _gap_s and _n, the number of trips having that gap (NULL gap:
+    no successor). Three steps keep every task small:
+
+    * Copies: trips equal in every ordering field are collapsed first, with
+      a count, by a partially aggregated ``groupBy`` (so even a trip stored a
+      huge number of times costs one row per map task). Of ``k`` copies,
+      ``k - 1`` are followed by a copy, a gap of pickup minus drop-off.
+    * Slices: a busy group can hold a large share of all trips, so each group
+      is cut into slices of ``slice_seconds`` of pickup time and the window
+      runs per (group, slice).
+    * Boundaries: only the last trip of a slice lacks a successor there; it
+      is the first trip of the group's next non-empty slice. Each slice's
+      first pickup and last trip come from a hash aggregate (the last trip by
+      ``max_by`` over a packed order key), and a second window over that
+      small table pairs each slice with the next.
     """
     if not 0 < slice_seconds <= _MAX_SLICE_SECONDS:
         raise ValueError(f"slice_seconds must be in 1..{_MAX_SLICE_SECONDS}")
-    slice_us = slice_seconds * 1_000_000
-    p_us = _micros(PICKUP)
-    slice_id = F.floor(p_us / F.lit(slice_us))
-    trips = silver.select(
-        DROPOFF_ZONE,
-        PICKUP_ZONE,
+    group = [DROPOFF_ZONE, "HOUR", "DOW"]
+    copies = silver.groupBy(
+        F.col(DROPOFF_ZONE),
         hour_of(DROPOFF).alias("HOUR"),
         day_of_week(DROPOFF).alias("DOW"),
         F.col(PICKUP).alias("_p"),
         F.col(DROPOFF).alias("_d"),
-        F.unix_timestamp(PICKUP).alias("_p_s"),
-        F.unix_timestamp(DROPOFF).alias("_d_s"),
+        F.col(PICKUP_ZONE),
+    ).agg(F.count(F.lit(1)).alias("_copies"))
+    slice_us = slice_seconds * 1_000_000
+    p_us = _micros("_p")
+    slice_id = F.floor(p_us / F.lit(slice_us))
+    trips = copies.select(
+        *group,
+        PICKUP_ZONE,
+        "_copies",
+        F.unix_timestamp("_p").alias("_p_s"),
+        F.unix_timestamp("_d").alias("_d_s"),
+        "_p",
+        "_d",
         slice_id.alias("_slice"),
-        _order_key(p_us - slice_id * F.lit(slice_us), _micros(DROPOFF), F.col(PICKUP_ZONE)).alias("_key"),
+        _order_key(p_us - slice_id * F.lit(slice_us), _micros("_d"), F.col(PICKUP_ZONE)).alias("_key"),
     )
-    group = [DROPOFF_ZONE, "HOUR", "DOW"]
     order = [F.col("_p").asc_nulls_first(), F.col("_d").asc_nulls_first(), F.col(PICKUP_ZONE).asc_nulls_first()]
     in_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
     with_next = trips.withColumn("_next_p_s", F.lead("_p_s").over(in_slice))
-    inner = with_next.where(F.col("_next_p_s").isNotNull()).select(
-        *group, PICKUP_ZONE, (F.col("_next_p_s") - F.col("_d_s")).alias("_gap_s")
+    twin = F.struct(
+        (F.col("_p_s") - F.col("_d_s")).alias("_gap_s"), (F.col("_copies") - 1).alias("_n")
+    )
+    following = F.struct(
+        (F.col("_next_p_s") - F.col("_d_s")).alias("_gap_s"), F.lit(1).cast("long").alias("_n")
+    )
+    inner = (
+        with_next.select(
+            *group,
+            PICKUP_ZONE,
+            F.inline(
+                F.array(
+                    F.when(F.col("_copies") > 1, twin),
+                    F.when(F.col("_next_p_s").isNotNull(), following),
+                )
+            ),
+        )
+        .where(F.col("_n").isNotNull())
     )
     ends = trips.groupBy(*group, "_slice").agg(
         F.min("_p_s").alias("_first_p_s"),
@@ -220,28 +247,46 @@ def next_pickup_gaps(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
         *group,
         F.col("_last_zone").alias(PICKUP_ZONE),
         (F.col("_next_first_p_s") - F.col("_last_d_s")).alias("_gap_s"),
+        F.lit(1).cast("long").alias("_n"),
     )
     return inner.unionByName(boundary)
 
 
-def next_pickup_recommendation(
-    silver: DataFrame, slice_seconds: int = 600, accuracy: int = 10000
-) -> DataFrame:
+def next_pickup_recommendation(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
     """Idle minutes between a drop-off and the next pickup, per zone pair and slot.
 
     Gaps outside [0, 30] minutes, or without a successor, are dropped.
-    AVG_IDLE_MIN is the mean gap, FAST_PICKUP_MIN its approximate 25th
-    percentile (exact below ``accuracy`` gaps per group), OBS the number of
-    gaps and PICKUP_PROB_5MIN a 0/1 flag: 1 when that percentile is at most
-    5 minutes. The successor need not start in the drop-off zone.
+    AVG_IDLE_MIN is the mean gap, OBS the number of gaps, FAST_PICKUP_MIN
+    the 25th percentile (the ceil(0.25 x OBS)-th smallest gap) and
+    PICKUP_PROB_5MIN a 0/1 flag: 1 when that percentile is at most 5
+    minutes. The successor need not start in the drop-off zone.
+
+    Kept gaps are whole seconds in 0..1800, so the percentile is exact: gaps
+    are counted per (group, gap) in a partially aggregated histogram of at
+    most 1801 rows per group, and a window over each group's histogram
+    finds the rank. No group's gaps are ever gathered in one place.
     """
-    gaps = next_pickup_gaps(silver, slice_seconds).where(
-        F.col("_gap_s").between(0, MAX_IDLE_MINUTES * 60)
+    keys = [DROPOFF_ZONE, PICKUP_ZONE, "HOUR", "DOW"]
+    histogram = (
+        next_pickup_gaps(silver, slice_seconds)
+        .where(F.col("_gap_s").between(0, MAX_IDLE_MINUTES * 60))
+        .groupBy(*keys, "_gap_s")
+        .agg(F.sum("_n").alias("_n"))
+    )
+    w = Window.partitionBy(*keys).orderBy("_gap_s")
+    ranked = histogram.withColumns(
+        {
+            "_below_or_at": F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+            "_total": F.sum("_n").over(Window.partitionBy(*keys)),
+        }
     )
-    out = gaps.groupBy(DROPOFF_ZONE, PICKUP_ZONE, "HOUR", "DOW").agg(
-        (F.sum("_gap_s") / F.count(F.lit(1)) / F.lit(60.0)).alias("AVG_IDLE_MIN"),
-        (F.percentile_approx("_gap_s", 0.25, accuracy) / F.lit(60.0)).alias("FAST_PICKUP_MIN"),
-        F.count(F.lit(1)).alias("OBS"),
+    rank = F.ceil(F.col("_total") * F.lit(0.25))
+    out = ranked.groupBy(*keys).agg(
+        (F.sum(F.col("_gap_s") * F.col("_n")) / F.sum("_n") / F.lit(60.0)).alias("AVG_IDLE_MIN"),
+        (F.min(F.when(F.col("_below_or_at") >= rank, F.col("_gap_s"))) / F.lit(60.0)).alias(
+            "FAST_PICKUP_MIN"
+        ),
+        F.sum("_n").cast("long").alias("OBS"),
     )
     return out.withColumn(
         "PICKUP_PROB_5MIN", (F.col("FAST_PICKUP_MIN") <= FAST_PICKUP_MINUTES).cast("int")

@@ -195,7 +195,7 @@ def test_next_pickup_tied_pickups(spark):
 
     df = silver(spark, [trip("10:00", "10:05"), trip("10:00", "10:08"), trip("10:10", "10:20")])
     gaps = recommend.next_pickup_gaps(df).where(F.col("_gap_s").between(0, 1800))
-    assert [r._gap_s for r in gaps.collect()] == [120]
+    assert [(r._gap_s, r._n) for r in gaps.collect()] == [(120, 1)]
 
 
 def _gaps_by_one_window(trips):
@@ -219,7 +219,7 @@ def _gaps_by_one_window(trips):
     nxt = F.lead(F.unix_timestamp("METER_ENGAGED_AT")).over(w)
     return keyed.select(
         *group, "PICKUP_TAXI_ZONE_ID", (nxt - F.unix_timestamp("METER_DISENGAGED_AT")).alias("_gap_s")
-    )
+    ).groupBy(*group, "PICKUP_TAXI_ZONE_ID", "_gap_s").agg(F.count(F.lit(1)).alias("_n"))
 
 
 @pytest.mark.parametrize("slice_seconds", [1, 300, 1800])
@@ -228,7 +228,13 @@ def test_next_pickup_slices_match_one_window(spark, sf001, slice_seconds):
     from farelane.sources.trips import trip_records_in
 
     trips = silver_from_raw(trip_records_in(spark, sf001))
-    sliced = recommend.next_pickup_gaps(trips, slice_seconds=slice_seconds).where("_gap_s IS NOT NULL")
+    keys = ["DROP_OFF_TAXI_ZONE_ID", "HOUR", "DOW", "PICKUP_TAXI_ZONE_ID", "_gap_s"]
+    sliced = (
+        recommend.next_pickup_gaps(trips, slice_seconds=slice_seconds)
+        .where("_gap_s IS NOT NULL")
+        .groupBy(*keys)
+        .agg(F.sum("_n").alias("_n"))
+    )
     whole = _gaps_by_one_window(trips).where("_gap_s IS NOT NULL")
     assert sliced.count() > 0
     assert sliced.exceptAll(whole).count() == 0 and whole.exceptAll(sliced).count() == 0
@@ -324,3 +330,16 @@ def test_zone_flow_matrix(spark):
     ])
     got = rows(facts.zone_flow_matrix(df), ["PICKUP_TAXI_ZONE_ID"])
     assert [(r[0], r[1], r[2], r[3]) for r in got] == [(1, 2, 2, 15.0), (2, 1, 1, 5.0)]
+
+
+def test_next_pickup_copies_are_counted_without_expanding(spark):
+    def trip(start, end):
+        return {"PICKUP_TAXI_ZONE_ID": 1, "DROP_OFF_TAXI_ZONE_ID": 9,
+                "METER_ENGAGED_AT": ts(f"2025-01-06 {start}:00"), "METER_DISENGAGED_AT": ts(f"2025-01-06 {end}:00")}
+
+    # One trip stored 50 times, then a later trip: 49 twin gaps of -5 min and one gap of 3 min.
+    df = silver(spark, [trip("10:00", "10:05")] * 50 + [trip("10:08", "10:20")])
+    gaps = {(r._gap_s, r._n) for r in recommend.next_pickup_gaps(df).where("_gap_s IS NOT NULL").collect()}
+    assert gaps == {(-300, 49), (180, 1)}
+    row = recommend.next_pickup_recommendation(df).first()
+    assert (row.OBS, row.AVG_IDLE_MIN, row.FAST_PICKUP_MIN, row.PICKUP_PROB_5MIN) == (1, 3.0, 3.0, 1)
