@@ -3,6 +3,7 @@
 from farelane.functions.calendar import (
     day_name,
     day_of_week,
+    epoch_micros,
     hour_of,
     is_weekend_day,
     is_weekend_name,
@@ -16,6 +17,7 @@ __all__ = [
     "coefficient_of_variation",
     "day_name",
     "day_of_week",
+    "epoch_micros",
     "exact_avg",
     "exact_sum",
     "hour_of",

@@ -46,3 +46,13 @@ def is_weekend_name(name: Column | str) -> Column:
 def week_start(ts: Column | str) -> Column:
     """Monday of the week holding the timestamp, as a date."""
     return F.to_date(F.date_trunc("week", ts))
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Wall-clock microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``.
+
+    Computed as a zone-less difference, so it never depends on the session
+    time zone or on clock changes.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions import day_of_week, hour_of
+from farelane.functions import day_of_week, epoch_micros, hour_of
 from farelane.operators.cleaning import SILVER_TRIPS_SQL
 from farelane.operators.cube import TripSource
 from farelane.schema import (
@@ -141,12 +141,6 @@ FAST_PICKUP_MINUTES = 5
 _MAX_SLICE_SECONDS = 1800
 
 
-def _micros(ts: str):
-    """Wall-clock microseconds since the epoch of a ``timestamp_ntz`` column."""
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(ts))
-
-
 def _order_key(offset_us, dropoff_us, zone):
     """(pickup offset in slice, drop-off, zone) packed into one decimal(38, 0).
 
@@ -202,7 +196,7 @@ def next_pickup_gaps(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
         F.col(PICKUP_ZONE),
     ).agg(F.count(F.lit(1)).alias("_copies"))
     slice_us = slice_seconds * 1_000_000
-    p_us = _micros("_p")
+    p_us = epoch_micros("_p")
     slice_id = F.floor(p_us / F.lit(slice_us))
     trips = copies.select(
         *group,
@@ -213,7 +207,7 @@ def next_pickup_gaps(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
         "_p",
         "_d",
         slice_id.alias("_slice"),
-        _order_key(p_us - slice_id * F.lit(slice_us), _micros("_d"), F.col(PICKUP_ZONE)).alias("_key"),
+        _order_key(p_us - slice_id * F.lit(slice_us), epoch_micros("_d"), F.col(PICKUP_ZONE)).alias("_key"),
     )
     order = [F.col("_p").asc_nulls_first(), F.col("_d").asc_nulls_first(), F.col(PICKUP_ZONE).asc_nulls_first()]
     in_slice = Window.partitionBy(*group, "_slice").orderBy(*order)

@@ -49,19 +49,3 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the work root for one run of ``name``."""
     return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
-
-
-def tune_for_trips(spark: SparkSession) -> None:
-    """Session settings the trip jobs rely on; each is set only if unset.
-
-    Adaptive execution re-plans joins and coalesces small shuffle
-    partitions at run time, and splits skewed join partitions.
-    """
-    defaults = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-    }
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)

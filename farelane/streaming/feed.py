@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelane.functions import epoch_micros
 from farelane.operators import cleaning, facts
 from farelane.operators.cleaning import SILVER_TRIPS_SQL
 from farelane.schema import (
@@ -71,8 +72,7 @@ def arrival_instant(received: str = "received_at") -> F.Column:
     Watermarks need a zoned timestamp; converting through microseconds
     since the epoch keeps it independent of the session time zone.
     """
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(received)))
+    return F.timestamp_micros(epoch_micros(received))
 
 
 def distinct_messages(feed: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
