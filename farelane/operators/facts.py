@@ -269,7 +269,7 @@ def refund_dispute_daily(silver: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) of each mart over the raw ``trip_records`` view.
 _SILVER = f"WITH silver AS ({SILVER_TRIPS_SQL})"
 _DATE = "CAST(METER_ENGAGED_AT AS DATE)"
-_HOUR = "hour(METER_ENGAGED_AT)"
+_HOUR = "hour(METER_ENGAGED_AT)::INT"
 _DAY = "strftime(METER_ENGAGED_AT, '%a')"
 
 TRIP_FACT_DAILY_SQL = f"""{_SILVER}

@@ -293,7 +293,7 @@ _AIR = "AIRPORT_PICKUP_FEE_AMOUNT_USD > 0"
 
 AIRPORT_REVENUE_PER_HOUR_SQL = f"""{_SILVER},
 slots AS (
-  SELECT hour(METER_ENGAGED_AT) AS HOUR, {dow("METER_ENGAGED_AT")} AS DAY_OF_WEEK,
+  SELECT hour(METER_ENGAGED_AT)::INT AS HOUR, {dow("METER_ENGAGED_AT")} AS DAY_OF_WEEK,
     count(*) FILTER (WHERE {_AIR}) AS air_trips,
     {xsum(f"CASE WHEN {_AIR} THEN TOTAL_CHARGE_AMOUNT_USD END")} AS air_rev,
     {xsum(f"CASE WHEN {_AIR} THEN TRIP_DURATION_IN_MINUTES END")} AS air_min,
@@ -317,7 +317,7 @@ FROM rated
 
 DRIVER_CHEAT_SHEET_SQL = f"""{_SILVER},
 cells AS (
-  SELECT PICKUP_TAXI_ZONE_ID, hour(METER_ENGAGED_AT) AS PICKUP_HOUR_OF_DAY,
+  SELECT PICKUP_TAXI_ZONE_ID, hour(METER_ENGAGED_AT)::INT AS PICKUP_HOUR_OF_DAY,
     count(*) AS TRIP_REQUEST_COUNT,
     {xavg("TOTAL_CHARGE_AMOUNT_USD")} AS AVERAGE_TRIP_REVENUE_USD,
     {xavg("TIP_AMOUNT_USD")} AS AVERAGE_TIP_USD
@@ -348,7 +348,7 @@ FROM ranked
 NEXT_PICKUP_RECOMMENDATION_SQL = f"""{_SILVER},
 ordered AS (
   SELECT DROP_OFF_TAXI_ZONE_ID, PICKUP_TAXI_ZONE_ID,
-    hour(METER_DISENGAGED_AT) AS HOUR, {dow("METER_DISENGAGED_AT")} AS DOW,
+    hour(METER_DISENGAGED_AT)::INT AS HOUR, {dow("METER_DISENGAGED_AT")} AS DOW,
     epoch_us(METER_DISENGAGED_AT) // 1000000 AS d_s,
     lead(epoch_us(METER_ENGAGED_AT) // 1000000) OVER (
       PARTITION BY DROP_OFF_TAXI_ZONE_ID, hour(METER_DISENGAGED_AT), dayofweek(METER_DISENGAGED_AT)

@@ -181,7 +181,7 @@ FROM (SELECT {_DATE} AS d, count(*) AS n FROM silver GROUP BY 1)
 
 DEMAND_VOLATILITY_HOURLY_SQL = f"""{_SILVER}
 {_spread_sql("n", _DEMAND, "TRIP_HOUR")}
-FROM (SELECT {_DATE} AS d, hour(METER_ENGAGED_AT) AS TRIP_HOUR, count(*) AS n
+FROM (SELECT {_DATE} AS d, hour(METER_ENGAGED_AT)::INT AS TRIP_HOUR, count(*) AS n
       FROM silver GROUP BY 1, 2)
 GROUP BY TRIP_HOUR
 """

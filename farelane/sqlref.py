@@ -20,7 +20,7 @@ def xavg(expr: str) -> str:
 
 def dow(ts: str) -> str:
     """Weekday number with 1 = Sunday, as Spark's ``dayofweek``."""
-    return f"(dayofweek({ts}) + 1)"
+    return f"(dayofweek({ts}) + 1)::INT"
 
 
 def level(index: str) -> str:

@@ -13,13 +13,34 @@ from pyspark.sql import DataFrame
 TABLES = ("trip_records", "trip_records_legacy", "trip_feed", "taxi_zones")
 
 
-def duck_result(sql: str, data_dir: str) -> pd.DataFrame:
+# Spark type names and the DuckDB types the reference SQL must produce.
+DUCK_TYPES = {
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE",
+    "string": "VARCHAR",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+    "boolean": "BOOLEAN",
+    "array<double>": "DOUBLE[]",
+}
+
+
+def _connect(data_dir: str):
     con = duckdb.connect()
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duck_result(sql: str, data_dir: str) -> pd.DataFrame:
+    return _connect(data_dir).execute(sql).df()
+
+
+def duck_types(sql: str, data_dir: str) -> list[str]:
+    return [str(t) for t in _connect(data_dir).sql(sql).types]
 
 
 def _norm(v):
@@ -61,7 +82,13 @@ def _close(a, b, rel: float) -> bool:
 
 
 def assert_same_rows(df: DataFrame, sql: str, data_dir: str, rel: float = 1e-9) -> int:
-    """Multiset equality of rows, floats within ``rel``; returns the row count."""
+    """Equal column types and multiset of rows, floats within ``rel``; returns the row count."""
+    wrong = [
+        (name, dtype, d)
+        for (name, dtype), d in zip(df.dtypes, duck_types(sql, data_dir))
+        if DUCK_TYPES.get(dtype, dtype) != d
+    ]
+    assert not wrong, f"types differ: {wrong}"
     got = df.toPandas()
     want = duck_result(sql, data_dir)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
