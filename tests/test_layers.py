@@ -102,3 +102,18 @@ def test_gold_job_commits_all_marts_together(spark, sf0001, scratch):
     current = jobs.read_mart(spark, gold_root, first.marts["trip_fact_daily"], "trip_fact_daily")
     assert again.version.name != first.version.name
     assert current.count() == again.version.tables["trip_fact_daily"].rows
+
+
+def test_rerun_after_a_failed_gold_run_matches_a_clean_run(spark, sf0001, scratch):
+    raw = os.path.join(sf0001, "trip_records.parquet")
+    lake = os.path.join(scratch, "lake")
+    jobs.bronze_job(spark, raw, f"{lake}/bronze")
+    jobs.silver_job(spark, f"{lake}/bronze", f"{lake}/silver")
+    clean = jobs.gold_job(spark, f"{lake}/silver", f"{lake}/gold", marts=["trip_fact_daily", "tip_profile"])
+    # A later run that died after writing one mart and before committing.
+    spark.range(3).write.parquet(os.path.join(lake, "gold", "v99999999999999999999-dead", "tip_profile"))
+    rerun = jobs.gold_job(spark, f"{lake}/silver", f"{lake}/gold", marts=["trip_fact_daily", "tip_profile"])
+    for name in ("trip_fact_daily", "tip_profile"):
+        now = jobs.read_mart(spark, f"{lake}/gold", rerun.marts[name], name)
+        before = clean.read(spark, name)
+        assert now.exceptAll(before).count() == 0 and before.exceptAll(now).count() == 0
