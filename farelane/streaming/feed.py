@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,13 +140,23 @@ def stream_updates_to_table(aggregate: DataFrame, table: str, checkpoint: str) -
     _run(aggregate.writeStream.outputMode("update").foreachBatch(append_batch), checkpoint)
 
 
+def _read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """A stream's output table; empty when no batch has written to it yet."""
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_latest(
     spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str]
 ) -> DataFrame:
     """The latest value of every key of an update table."""
     values = [f.name for f in schema.fields if f.name not in keys]
     stored = T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])
-    log = spark.read.schema(stored).parquet(table)
+    log = _read_table(spark, table, stored)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
@@ -172,7 +183,7 @@ def _run_rows(
     feed = distinct_messages(source.read(spark))
     rows = shape(feed)
     stream_rows_to_table(rows, table, checkpoint)
-    return spark.read.schema(rows.schema).parquet(table)
+    return _read_table(spark, table, rows.schema)
 
 
 def feed_bronze_stream(

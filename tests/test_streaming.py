@@ -121,3 +121,13 @@ def test_legacy_bronze_keeps_every_row(spark, sf0001, scratch):
     assert run.layer.where("SOURCE_SCHEMA = 'legacy'").agg(
         F.count("MTA_CBD_CONGESTION_FEE_AMOUNT_USD")
     ).first()[0] == 0
+
+
+def test_streams_over_an_empty_landing_folder(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    source = feed.FeedSource(landing)
+    bronze = feed.feed_bronze_stream(spark, source, os.path.join(scratch, "b"), os.path.join(scratch, "bc"))
+    daily = feed.feed_trip_fact_daily_stream(spark, source, os.path.join(scratch, "d"), os.path.join(scratch, "dc"))
+    assert bronze.count() == 0 and daily.count() == 0
+    assert daily.columns[0] == "TRIP_DATE" and bronze.columns[:2] == ["message_id", "received_at"]
