@@ -30,6 +30,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions import epoch_micros
 from farelane.operators import cleaning, facts
@@ -119,25 +120,39 @@ def late_trips(messages: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> Dat
     )
 
 
+def _start(writer, checkpoint: str, every: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=every).start()
+
+
 def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = _start(writer, checkpoint, None)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _rows_writer(rows: DataFrame, table: str):
+    return rows.writeStream.format("parquet").outputMode("append").option("path", table)
+
+
+def _updates_writer(aggregate: DataFrame, table: str):
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+
+    return aggregate.writeStream.outputMode("update").foreachBatch(append_batch)
+
+
 def stream_rows_to_table(rows: DataFrame, table: str, checkpoint: str) -> None:
     """Process everything available into an append-only Parquet table, exactly once."""
-    _run(rows.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
+    _run(_rows_writer(rows, table), checkpoint)
 
 
 def stream_updates_to_table(aggregate: DataFrame, table: str, checkpoint: str) -> None:
     """Process everything available, appending each batch's changed keys to ``table``."""
-
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
-
-    _run(aggregate.writeStream.outputMode("update").foreachBatch(append_batch), checkpoint)
+    _run(_updates_writer(aggregate, table), checkpoint)
 
 
 def _read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -255,6 +270,43 @@ def feed_zone_demand_hourly_stream(
     )
 
 
+# Long-running variants: each returns the running query; it keeps the same
+# table and checkpoint as the catch-up functions above, so the two can take
+# turns on one table. Read aggregated tables with read_latest.
+
+_ROW_SHAPES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "bronze": canonical_messages,
+    "silver": clean_messages,
+    "late_trips": lambda feed: late_trips(canonical_messages(feed)),
+}
+_AGGREGATES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "trip_fact_daily": facts.trip_fact_daily,
+    "zone_demand_hourly": facts.zone_demand_hourly,
+}
+
+
+def start_feed_stream(
+    spark: SparkSession,
+    kind: str,
+    source: FeedSource,
+    table: str,
+    checkpoint: str,
+    every: str = "1 minute",
+) -> StreamingQuery:
+    """Start a feed job that keeps running, one micro-batch every ``every``.
+
+    ``kind`` is ``bronze``, ``silver`` or ``late_trips`` (row tables) or
+    ``trip_fact_daily`` or ``zone_demand_hourly`` (update tables).
+    """
+    feed = distinct_messages(source.read(spark))
+    if kind in _ROW_SHAPES:
+        return _start(_rows_writer(_ROW_SHAPES[kind](feed), table), checkpoint, every)
+    if kind in _AGGREGATES:
+        trips = clean_messages(feed).select(*SILVER_COLUMNS)
+        return _start(_updates_writer(_AGGREGATES[kind](trips), table), checkpoint, every)
+    raise ValueError(f"unknown feed job: {kind}")
+
+
 # Reference SQL (DuckDB) over the ``trip_feed`` view: each message once.
 _DISTINCT_FEED = "(SELECT DISTINCT * FROM trip_feed)"
 _CANONICAL = ",\n  ".join(

@@ -131,3 +131,24 @@ def test_streams_over_an_empty_landing_folder(spark, scratch):
     daily = feed.feed_trip_fact_daily_stream(spark, source, os.path.join(scratch, "d"), os.path.join(scratch, "dc"))
     assert bronze.count() == 0 and daily.count() == 0
     assert daily.columns[0] == "TRIP_DATE" and bronze.columns[:2] == ["message_id", "received_at"]
+
+
+def test_long_running_stream_then_catch_up(spark, sf0001, scratch, feed_chunks):
+    chunks = feed_chunks
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    source = feed.FeedSource(landing, max_files_per_trigger=2)
+    table, ckpt = os.path.join(scratch, "daily"), os.path.join(scratch, "ckpt")
+    _land(landing, range(0, 3), chunks)
+    query = feed.start_feed_stream(spark, "trip_fact_daily", source, table, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _land(landing, range(3, 6), chunks)
+    result = feed.feed_trip_fact_daily_stream(spark, source, table, ckpt)
+    silver = cleaning.clean_trips(cleaning.canonical_rename(_distinct_feed(spark, sf0001)))
+    expected = facts.trip_fact_daily(silver)
+    assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+    with pytest.raises(ValueError):
+        feed.start_feed_stream(spark, "nothing", source, table, ckpt)
