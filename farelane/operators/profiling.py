@@ -28,12 +28,15 @@ def row_count(df: DataFrame) -> DataFrame:
 def percent_half_up(count: Column, total: Column) -> Column:
     """count x 100 / total rounded half up to 2 decimals, in exact integer steps.
 
-    NULL when ``total`` is 0 or NULL. Computing the rounding on integers
-    avoids the double-rounding of ``round(double, 2)`` at .xx5 boundaries.
+    NULL when ``total`` is 0 or NULL. The rounding is done on exact decimal
+    integers (floor((2 x count x 10000 + total) / (2 x total))), so it stays
+    exact for any row count and avoids the double rounding of
+    ``round(double, 2)`` at .xx5 boundaries.
     """
-    scaled = count.cast("long") * F.lit(20000) + total
-    hundredths = F.floor(scaled / (F.lit(2) * total))
-    return F.when(total > 0, hundredths / F.lit(100.0))
+    dec = "decimal(38,0)"
+    scaled = count.cast(dec) * F.lit(20000).cast(dec) + total.cast(dec)
+    hundredths = F.floor(scaled / (F.lit(2).cast(dec) * total.cast(dec)))
+    return F.when(total > 0, hundredths.cast("double") / F.lit(100.0))
 
 
 def _total_rows(df: DataFrame) -> Column:

@@ -167,3 +167,11 @@ def test_legacy_conversion_is_exact(spark):
         assert "cannot convert exactly" in str(err)
     else:
         raise AssertionError("a fractional passenger count must fail")
+
+
+def test_percent_half_up_is_exact_for_huge_counts(spark):
+    # 2**53 + 1 rows in total cannot be held exactly by a double.
+    total = 2**53 + 1
+    df = spark.createDataFrame([(total // 8, total)], "c long, t long")
+    got = df.select(profiling.percent_half_up(F.col("c"), F.col("t"))).first()[0]
+    assert got == 12.5
