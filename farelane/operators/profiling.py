@@ -164,6 +164,10 @@ def column_frequency_report(
     )
 
 
+# ISO-8601 local date-time with microseconds, so sampled rows decode exactly.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def json_row_sample(df: DataFrame, n: int = 1) -> DataFrame:
     """Up to ``n`` rows as JSON text: the first rows in storage order.
 
@@ -174,7 +178,8 @@ def json_row_sample(df: DataFrame, n: int = 1) -> DataFrame:
     date-times.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    return df.limit(n).select(F.to_json(F.struct(*cols)).alias("JSON"))
+    options = {"timestampNTZFormat": JSON_TIMESTAMP_FORMAT, "timestampFormat": JSON_TIMESTAMP_FORMAT}
+    return df.limit(n).select(F.to_json(F.struct(*cols), options).alias("JSON"))
 
 
 # Reference SQL (DuckDB) over the raw ``trip_records`` view.

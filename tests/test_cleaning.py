@@ -175,3 +175,11 @@ def test_percent_half_up_is_exact_for_huge_counts(spark):
     df = spark.createDataFrame([(total // 8, total)], "c long, t long")
     got = df.select(profiling.percent_half_up(F.col("c"), F.col("t"))).first()[0]
     assert got == 12.5
+
+
+def test_json_sample_keeps_microseconds(spark):
+    row = bronze(spark, [{"METER_ENGAGED_AT": ts("2025-01-06 10:00:00.123456"), "minutes": 1}])
+    text = profiling.json_row_sample(row, 1).first()[0]
+    assert '"METER_ENGAGED_AT":"2025-01-06T10:00:00.123456"' in text
+    decoded = spark.createDataFrame([(text,)], "j string").select(F.from_json("j", row.schema).alias("r"))
+    assert decoded.select("r.*").exceptAll(row).count() == 0
