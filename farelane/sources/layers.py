@@ -26,6 +26,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -173,7 +174,12 @@ def write_layer(
 
 def current_version(spark: SparkSession, root: str) -> Version:
     """The latest committed version of the layer at ``root``."""
-    log = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits")
+    try:
+        log = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no committed layer under {root}") from err
     latest = log.orderBy(F.col("version").desc()).limit(1).collect()
     if not latest:
         raise FileNotFoundError(f"no committed layer under {root}")

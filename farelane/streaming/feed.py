@@ -43,6 +43,7 @@ from farelane.schema import (
     PICKUP_ZONE,
     SILVER_COLUMNS,
 )
+from farelane.sources.layers import read_layer, write_layer
 
 DEDUP_DELAY = "1 hour"
 LATE_AFTER_SECONDS = 86400
@@ -138,9 +139,13 @@ def _rows_writer(rows: DataFrame, table: str):
     return rows.writeStream.format("parquet").outputMode("append").option("path", table)
 
 
+BATCH = "batch_id"
+
+
 def _updates_writer(aggregate: DataFrame, table: str):
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+        tagged = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        tagged.write.mode("append").partitionBy(BATCH).parquet(table)
 
     return aggregate.writeStream.outputMode("update").foreachBatch(append_batch)
 
@@ -166,14 +171,58 @@ def _read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFr
 
 
 def read_latest(
-    spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str]
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    snapshot_root: str | None = None,
 ) -> DataFrame:
-    """The latest value of every key of an update table."""
+    """The latest value of every key of an update table.
+
+    The table holds one folder per micro-batch. With a ``snapshot_root``
+    written by :func:`snapshot_updates`, only the batches after the snapshot
+    are read (the others are pruned by folder), so reads stay cheap however
+    long the stream has run.
+    """
     values = [f.name for f in schema.fields if f.name not in keys]
-    stored = T.StructType(schema.fields + [T.StructField("_batch", T.LongType())])
+    stored = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
     log = _read_table(spark, table, stored)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    if snapshot_root is not None:
+        try:
+            snapshot = read_layer(spark, snapshot_root, stored)
+        except FileNotFoundError:
+            snapshot = None
+        if snapshot is not None:
+            upto = snapshot.agg(F.max(BATCH)).first()[0]
+            recent = log if upto is None else log.where(F.col(BATCH) > F.lit(upto))
+            log = snapshot.unionByName(recent)
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("_v")
+    )
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col(f"_v.{BATCH}").alias(BATCH))
+
+
+def snapshot_updates(
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    snapshot_root: str,
+) -> int:
+    """Write the latest value of every key as a new version of ``snapshot_root``.
+
+    Safe while the stream runs: batches committed later are picked up by the
+    next read. Nothing is deleted; old batches are simply no longer read.
+    Returns the number of keys.
+    """
+    latest = read_latest(spark, table, schema, keys, snapshot_root)
+    return write_layer(latest, snapshot_root).rows
+
+
+def _current_values(
+    spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str]
+) -> DataFrame:
+    return read_latest(spark, table, schema, keys).drop(BATCH)
 
 
 @dataclass(frozen=True)
@@ -245,7 +294,7 @@ def _run_aggregate(
     trips = clean_messages(feed).select(*SILVER_COLUMNS)
     aggregate = mart(trips)
     stream_updates_to_table(aggregate, table, checkpoint)
-    return read_latest(spark, table, aggregate.schema, keys)
+    return _current_values(spark, table, aggregate.schema, keys)
 
 
 def feed_trip_fact_daily_stream(
@@ -272,7 +321,8 @@ def feed_zone_demand_hourly_stream(
 
 # Long-running variants: each returns the running query; it keeps the same
 # table and checkpoint as the catch-up functions above, so the two can take
-# turns on one table. Read aggregated tables with read_latest.
+# turns on one table. Read aggregated tables with read_latest, and take a
+# snapshot_updates now and then so reads only scan recent batches.
 
 _ROW_SHAPES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "bronze": canonical_messages,

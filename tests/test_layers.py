@@ -117,3 +117,10 @@ def test_rerun_after_a_failed_gold_run_matches_a_clean_run(spark, sf0001, scratc
         now = jobs.read_mart(spark, f"{lake}/gold", rerun.marts[name], name)
         before = clean.read(spark, name)
         assert now.exceptAll(before).count() == 0 and before.exceptAll(now).count() == 0
+
+
+def test_reading_a_layer_never_written(spark, scratch):
+    import pytest
+
+    with pytest.raises(FileNotFoundError):
+        read_layer(spark, os.path.join(scratch, "nothing"))

@@ -152,3 +152,21 @@ def test_long_running_stream_then_catch_up(spark, sf0001, scratch, feed_chunks):
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
     with pytest.raises(ValueError):
         feed.start_feed_stream(spark, "nothing", source, table, ckpt)
+
+
+def test_snapshot_keeps_reads_to_recent_batches(spark, sf0001, scratch, feed_chunks):
+    chunks = feed_chunks
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    source = feed.FeedSource(landing, max_files_per_trigger=1)
+    table, ckpt, snap = (os.path.join(scratch, n) for n in ("daily", "ckpt", "snap"))
+    _land(landing, range(0, 3), chunks)
+    first = feed.feed_trip_fact_daily_stream(spark, source, table, ckpt)
+    keys = ["TRIP_DATE"]
+    assert feed.snapshot_updates(spark, table, first.schema, keys, snap) == first.count()
+    _land(landing, range(3, 6), chunks)
+    full = feed.feed_trip_fact_daily_stream(spark, source, table, ckpt)
+    via_snapshot = feed.read_latest(spark, table, full.schema, keys, snap).drop(feed.BATCH)
+    assert via_snapshot.exceptAll(full).count() == 0 and full.exceptAll(via_snapshot).count() == 0
+    plan = feed.read_latest(spark, table, full.schema, keys, snap)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan
