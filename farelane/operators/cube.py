@@ -22,12 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions import calendar
-from farelane.functions.money import exact_sum
+from farelane.functions.money import exact_sum, in_units
 from farelane.schema import AIRPORT_FEE, DISTANCE, DURATION, PICKUP, PICKUP_ZONE, TIP, TOTAL
 
 # Measures the cube keeps, by silver column.
 CUBE_MEASURES = (TOTAL, DURATION, DISTANCE, TIP)
-_LIMIT = 1e13
 
 
 def _slug(column: str) -> str:
@@ -37,14 +36,14 @@ def _slug(column: str) -> str:
 def trip_cube(silver: DataFrame) -> DataFrame:
     """One row per (TRIP_DATE, TRIP_HOUR, PICKUP_TAXI_ZONE_ID, IS_AIRPORT).
 
-    Per measure m: ``_u_m`` (sum of hundredths, long), ``_r_m`` (sum of
-    values too large or not finite, double) and ``_n_m`` (non-NULL count);
+    Per measure m: ``_u_m`` (sum of hundredths, long), ``_r_m`` (sum of the
+    values that are not whole hundredths, double) and ``_n_m`` (non-NULL count);
     ``_trips`` counts rows.
     """
     aggs = [F.count(F.lit(1)).alias("_trips")]
     for m in CUBE_MEASURES:
         c = F.col(m)
-        ok = F.abs(c) < F.lit(_LIMIT)
+        ok = in_units(c)
         s = _slug(m)
         aggs += [
             F.sum(F.when(ok, F.round(c * 100).cast("long"))).alias(f"_u_{s}"),

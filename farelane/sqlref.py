@@ -9,8 +9,11 @@ from __future__ import annotations
 
 
 def xsum(expr: str) -> str:
-    """Exact sum of a two-decimal amount, as a double."""
-    return f"(sum(round(({expr}) * 100)::BIGINT)::DOUBLE / 100)"
+    """Sum of an amount: exact hundredths for two-decimal values, doubles for the rest."""
+    ok = f"(abs({expr}) < 1e13 AND round(({expr}) * 100) / 100 = ({expr}))"
+    base = f"(sum(CASE WHEN {ok} THEN round(({expr}) * 100)::BIGINT END)::DOUBLE / 100)"
+    rest = f"sum(CASE WHEN NOT {ok} THEN ({expr}) END)"
+    return f"(CASE WHEN {rest} IS NULL THEN {base} ELSE coalesce({base}, 0) + {rest} END)"
 
 
 def xavg(expr: str) -> str:
