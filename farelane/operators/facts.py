@@ -245,17 +245,21 @@ def zone_flow_matrix(silver: DataFrame) -> DataFrame:
 DISPUTE_CODE = 4
 
 
-def refund_dispute_daily(silver: DataFrame) -> DataFrame:
+def refund_dispute_daily(silver: DataFrame, by_zone: bool = False) -> DataFrame:
     """Refunds, disputes and zero fares per pickup date, as a revenue-quality check.
 
     REFUND_TRIPS have a negative total charge and REFUNDED_USD is their
     total, as a positive amount; DISPUTE_TRIPS have payment code 4;
-    ZERO_FARE_TRIPS have a base fare of exactly 0.
+    ZERO_FARE_TRIPS have a base fare of exactly 0. With ``by_zone`` the
+    counts are kept per pickup zone as well, to find where disputes cluster.
     """
     refund = F.col(TOTAL) < 0
+    keys = [PICKUP_ZONE, "TRIP_DATE"] if by_zone else ["TRIP_DATE"]
     return (
-        silver.select(trip_date(PICKUP).alias("TRIP_DATE"), TOTAL, FARE, "PAYMENT_METHOD_CODE")
-        .groupBy("TRIP_DATE")
+        silver.select(
+            PICKUP_ZONE, trip_date(PICKUP).alias("TRIP_DATE"), TOTAL, FARE, "PAYMENT_METHOD_CODE"
+        )
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("TOTAL_TRIPS"),
             F.count_if(refund).alias("REFUND_TRIPS"),
@@ -266,6 +270,11 @@ def refund_dispute_daily(silver: DataFrame) -> DataFrame:
     )
 
 
+def zone_refund_dispute_daily(silver: DataFrame) -> DataFrame:
+    """Refunds, disputes and zero fares per pickup zone and pickup date."""
+    return refund_dispute_daily(silver, by_zone=True)
+
+
 # Reference SQL (DuckDB) of each mart over the raw ``trip_records`` view.
 _SILVER = f"WITH silver AS ({SILVER_TRIPS_SQL})"
 _DATE = "CAST(METER_ENGAGED_AT AS DATE)"
@@ -355,3 +364,13 @@ SELECT {_DATE} AS TRIP_DATE, count(*) AS TOTAL_TRIPS,
   count(*) FILTER (WHERE BASE_FARE_AMOUNT_USD = 0) AS ZERO_FARE_TRIPS
 FROM silver GROUP BY 1
 """
+
+ZONE_REFUND_DISPUTE_DAILY_SQL = f"""{_SILVER}
+SELECT PICKUP_TAXI_ZONE_ID, {_DATE} AS TRIP_DATE, count(*) AS TOTAL_TRIPS,
+  count(*) FILTER (WHERE TOTAL_CHARGE_AMOUNT_USD < 0) AS REFUND_TRIPS,
+  coalesce(-{xsum("CASE WHEN TOTAL_CHARGE_AMOUNT_USD < 0 THEN TOTAL_CHARGE_AMOUNT_USD END")}, 0.0)
+    AS REFUNDED_USD,
+  count(*) FILTER (WHERE PAYMENT_METHOD_CODE = 4) AS DISPUTE_TRIPS,
+  count(*) FILTER (WHERE BASE_FARE_AMOUNT_USD = 0) AS ZERO_FARE_TRIPS
+FROM silver GROUP BY 1, 2
+"""

@@ -160,6 +160,11 @@ def refund_dispute_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.refund_dispute_daily(_silver(spark, data_dir))
 
 
+def zone_refund_dispute_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds, disputes and zero fares per pickup zone and date."""
+    return facts.zone_refund_dispute_daily(_silver(spark, data_dir))
+
+
 def zone_demand_hourly_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly zone demand labelled with borough, zone and service zone."""
     return zones.zone_demand_hourly_named(_silver(spark, data_dir), taxi_zones_in(spark, data_dir))

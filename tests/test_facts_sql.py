@@ -20,6 +20,7 @@ CASES = [
     (datasets.payment_mix_daily, facts.PAYMENT_MIX_DAILY_SQL),
     (datasets.zone_flow_matrix, facts.ZONE_FLOW_MATRIX_SQL),
     (datasets.refund_dispute_daily, facts.REFUND_DISPUTE_DAILY_SQL),
+    (datasets.zone_refund_dispute_daily, facts.ZONE_REFUND_DISPUTE_DAILY_SQL),
 ]
 
 
