@@ -34,7 +34,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="farelane-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
