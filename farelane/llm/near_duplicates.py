@@ -25,13 +25,14 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 BANDS = 8
 BAND_VALUES = 2
-#: Of the 128 bits of two sketches, linked documents differ in about 10 on average.
-MAX_SKETCH_BITS = 40
+#: 64-bit words of a sketch: each bit is the parity of the shingles that fall to it.
+SKETCH_WORDS = 8
 
 _N_HASHES = 2 * BANDS * BAND_VALUES
 _SEEDS = mix(np.arange(1, 2 * _N_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+_SKETCH = [f"sketch_{i}" for i in range(SKETCH_WORDS)]
 _LONGS = T.ArrayType(T.LongType())
-_SIGNATURE = T.StructType([T.StructField("n", T.LongType()), *(T.StructField(c, T.LongType()) for c in ("set_1", "set_2", "sketch_1", "sketch_2")), T.StructField("left", _LONGS), T.StructField("right", _LONGS)])
+_SIGNATURE = T.StructType([T.StructField("n", T.LongType()), *(T.StructField(c, T.LongType()) for c in ("set_1", "set_2", *_SKETCH)), T.StructField("left", _LONGS), T.StructField("right", _LONGS)])
 
 
 def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -46,24 +47,35 @@ def _shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return doc[order], hashes[order]
 
 
+def _parities(doc: np.ndarray, shingles: np.ndarray, n: int) -> np.ndarray:
+    """Sketches of n texts, word by word. Two differ in no more bits than their sets differ in shingles."""
+    bits, out = 64 * SKETCH_WORDS, []
+    for first in range(0, n, 1024):
+        last = min(n, first + 1024)
+        a, b = np.searchsorted(doc, [first, last])
+        at = (doc[a:b] - first) * bits + (shingles[a:b] % np.uint64(bits)).astype(np.int64)
+        odd = np.bincount(at, minlength=(last - first) * bits) & 1
+        out.append(np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, SKETCH_WORDS))
+    return np.ascontiguousarray(np.concatenate(out or [np.zeros((0, SKETCH_WORDS), np.int64)]).T)
+
+
 def _signatures(words: Words) -> pa.StructArray:
     doc, shingles = _shingles(words)
     n = np.bincount(doc, minlength=len(words.texts))
     full = np.flatnonzero(n)
     begins = np.searchsorted(doc, full)
-    out = np.zeros((len(n), 4), np.uint64)
+    sets = np.zeros((2, len(n)), np.uint64)
     bands = np.zeros((len(n), 2 * BANDS), np.uint64)
     if len(full):
         for i in range(2):
-            out[full, i] = np.add.reduceat(mix(shingles ^ _SEEDS[i]), begins)
+            sets[i, full] = np.add.reduceat(mix(shingles ^ _SEEDS[i]), begins)
         for i in range(_N_HASHES):
-            least = mix(np.minimum.reduceat((shingles ^ _SEEDS[-1 - i]) * _SEEDS[i], begins))
-            band, sketch = i // BAND_VALUES, 2 + i % 2
-            bands[full, band] = mix(bands[full, band] + least)
-            out[full, sketch] = (out[full, sketch] << np.uint64(4)) | (least >> np.uint64(60))
+            least = np.minimum.reduceat((shingles ^ _SEEDS[-1 - i]) * _SEEDS[i], begins)
+            bands[full, i // BAND_VALUES] = mix(bands[full, i // BAND_VALUES] + mix(least))
+    sketches = _parities(doc, shingles, len(n))
     offsets = pa.array(np.arange(len(n) + 1) * BANDS, pa.int32())
     sides = [pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(side).reshape(-1).view(np.int64))) for side in (bands[:, :BANDS], bands[:, BANDS:])]
-    return pa.StructArray.from_arrays([pa.array(n), *(pa.array(np.ascontiguousarray(c).view(np.int64)) for c in out.T), *sides], _SIGNATURE.names)
+    return pa.StructArray.from_arrays([pa.array(n), *(pa.array(c.view(np.int64)) for c in (*sets, *sketches)), *sides], _SIGNATURE.names)
 
 
 @F.arrow_udf(_SIGNATURE)
@@ -99,20 +111,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     signed = stored(docs.select("doc_id", _signature("text").alias("s")).select("doc_id", "s.*"), "signatures")
     same = ["set_1", "set_2", "n"]
     classes = signed.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("node"))
-    nodes = stored(signed.join(classes, same).where("doc_id = node").select("node", "n", "sketch_1", "sketch_2", "left", "right"), "nodes")
+    nodes = stored(signed.join(classes, same).where("doc_id = node").select("node", "n", *_SKETCH, "left", "right"), "nodes")
 
     keys = F.flatten(F.transform("left", lambda x, i: F.transform("right", lambda y, j: F.xxhash64(i, x, j, y))))
     keyed = nodes.select("node", F.explode(keys).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last").drop("last")
     members = stored(keyed.join(shared, "key"), "buckets")
 
-    traits = nodes.select("node", "n", "sketch_1", "sketch_2")
+    traits = nodes.select("node", "n", *_SKETCH)
 
     def traits_of(side: str) -> DataFrame:
         return traits.select(*[F.col(c).alias(side if c == "node" else f"{side}_{c}") for c in traits.columns])
 
-    bits = sum((F.bit_count(F.col(f"a_sketch_{i}").bitwiseXOR(F.col(f"b_sketch_{i}"))) for i in (1, 2)), F.lit(0))
-    alike = (bits <= MAX_SKETCH_BITS) & (100 * F.least("a_n", "b_n") >= MIN_PERCENT * F.greatest("a_n", "b_n"))
+    # Sets of a and b shingles with a similarity of p % differ in at most (a + b) * (100 - p) / (100 + p).
+    differ = sum((F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in _SKETCH), F.lit(0))
+    alike = (100 * F.least("a_n", "b_n") >= MIN_PERCENT * F.greatest("a_n", "b_n")) & (differ * (100 + MIN_PERCENT) <= (F.col("a_n") + F.col("b_n")) * (100 - MIN_PERCENT))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         sides = [docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")) for side in ("a", "b")]
@@ -126,7 +139,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     labelled = members.join(groups, "node", "left").select("key", "node", "centre", label.alias("component"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
     open_ = stored(labelled.join(mixed, "key").join(traits, "node"), "open")
-    sides = [open_.select("key", F.col("node").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("n", "sketch_1", "sketch_2", "component", "centre")]) for s in ("a", "b")]
+    sides = [open_.select("key", F.col("node").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("n", *_SKETCH, "component", "centre")]) for s in ("a", "b")]
     across = sides[0].join(sides[1], "key").where((F.col("a") < F.col("b")) & (F.col("a") != F.col("a_centre")) & (F.col("a_component") != F.col("b_component")) & alike)
     more = confirmed(across.select("a", "b").distinct())
     if not more.isEmpty():
