@@ -433,6 +433,10 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 # Live feed ----------------------------------------------------------------
 
 
+#: Files of the feed that one micro-batch takes at most.
+FEED_FILES = 256
+
+
 def _feed_source(data_dir: str) -> feed.FeedSource:
     """The stored feed of a data folder, replayed as a stream in arrival order.
 
@@ -440,7 +444,7 @@ def _feed_source(data_dir: str) -> feed.FeedSource:
     stream source accepts either when it is named by a glob pattern, so the
     last letter is written as a one-letter class.
     """
-    return feed.FeedSource(f"{data_dir.rstrip('/')}/trip_feed.parque[t]")
+    return feed.FeedSource(f"{data_dir.rstrip('/')}/trip_feed.parque[t]", max_files_per_trigger=FEED_FILES)
 
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:

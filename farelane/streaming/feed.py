@@ -4,10 +4,8 @@ The feed delivers trip messages in arrival order; a redelivered message
 repeats the whole row, ``received_at`` included. Every job here:
 
 * reads the feed folder as a file stream with the declared feed schema;
-* drops redelivered messages with ``dropDuplicatesWithinWatermark`` on
-  ``message_id``, watermarked on ``received_at``: since arrival times only
-  grow, an original message is never behind the watermark, and the
-  de-duplication state holds only the messages of the last ``delay``;
+* drops redelivered messages by ``message_id``, however late they come and
+  whatever their arrival time says;
 * keeps its progress (offsets, de-duplication and aggregation state) in a
   checkpoint folder, so stopping and restarting loses and doubles nothing.
 
@@ -32,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from farelane.functions import epoch_micros
 from farelane.operators import cleaning, facts
 from farelane.operators.cleaning import SILVER_TRIPS_SQL
 from farelane.schema import (
@@ -45,7 +42,6 @@ from farelane.schema import (
 )
 from farelane.sources.layers import read_layer, write_layer
 
-DEDUP_DELAY = "1 hour"
 LATE_AFTER_SECONDS = 86400
 
 
@@ -69,23 +65,14 @@ def read_feed_stream(
     return reader.parquet(feed_dir)
 
 
-def arrival_instant(received: str = "received_at") -> F.Column:
-    """``received_at`` (zone-less wall clock) as an instant, read as UTC.
+def distinct_messages(feed: DataFrame) -> DataFrame:
+    """Each message once: redelivered copies are dropped by message_id.
 
-    Watermarks need a zoned timestamp; converting through microseconds
-    since the epoch keeps it independent of the session time zone.
+    Arrival times may jump back by any span (files land out of order, clocks
+    are wrong), so no message is ever too late and no id is forgotten. The
+    state holds the ids alone; keep it in the RocksDB state store.
     """
-    return F.timestamp_micros(epoch_micros(received))
-
-
-def distinct_messages(feed: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each message once: redelivered copies are dropped by message_id."""
-    return (
-        feed.withColumn("_arrival", arrival_instant())
-        .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(["message_id"])
-        .drop("_arrival")
-    )
+    return feed.dropDuplicates(["message_id"])
 
 
 def canonical_messages(feed: DataFrame) -> DataFrame:
@@ -176,8 +163,9 @@ def read_latest(
     schema: T.StructType,
     keys: Sequence[str],
     snapshot_root: str | None = None,
+    before: int | None = None,
 ) -> DataFrame:
-    """The latest value of every key of an update table.
+    """The latest value of every key of an update table, in batches below ``before`` if given.
 
     The table holds one folder per micro-batch. With a ``snapshot_root``
     written by :func:`snapshot_updates`, only the batches after the snapshot
@@ -196,6 +184,8 @@ def read_latest(
             upto = snapshot.agg(F.max(BATCH)).first()[0]
             recent = log if upto is None else log.where(F.col(BATCH) > F.lit(upto))
             log = snapshot.unionByName(recent)
+    if before is not None:
+        log = log.where(F.col(BATCH) < before)
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values, BATCH), F.col(BATCH)).alias("_v")
     )
@@ -211,11 +201,13 @@ def snapshot_updates(
 ) -> int:
     """Write the latest value of every key as a new version of ``snapshot_root``.
 
-    Safe while the stream runs: batches committed later are picked up by the
-    next read. Nothing is deleted; old batches are simply no longer read.
+    Safe while the stream runs: the newest batch may still be gaining files,
+    so it is left out, and reads go on taking it from the table. Nothing is deleted; old batches are simply no longer read.
     Returns the number of keys.
     """
-    latest = read_latest(spark, table, schema, keys, snapshot_root)
+    stored = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
+    newest = _read_table(spark, table, stored).agg(F.max(BATCH)).first()[0]
+    latest = read_latest(spark, table, schema, keys, snapshot_root, before=newest)
     return write_layer(latest, snapshot_root).rows
 
 

@@ -163,7 +163,8 @@ def test_snapshot_keeps_reads_to_recent_batches(spark, sf0001, scratch, feed_chu
     _land(landing, range(0, 3), chunks)
     first = feed.feed_trip_fact_daily_stream(spark, source, table, ckpt)
     keys = ["TRIP_DATE"]
-    assert feed.snapshot_updates(spark, table, first.schema, keys, snap) == first.count()
+    settled = spark.read.parquet(table).where("batch_id < 2").select(*keys).distinct().count()
+    assert feed.snapshot_updates(spark, table, first.schema, keys, snap) == settled
     _land(landing, range(3, 6), chunks)
     full = feed.feed_trip_fact_daily_stream(spark, source, table, ckpt)
     via_snapshot = feed.read_latest(spark, table, full.schema, keys, snap).drop(feed.BATCH)
