@@ -130,7 +130,11 @@ def score_days(model: PipelineModel, days: DataFrame) -> DataFrame:
 
 
 def revenue_drop_model(train: DataFrame, test: DataFrame, seed: int = SEED) -> DataFrame:
-    """Fit on the training days and score the test days."""
+    """Fit on the training days and score the test days; without training days none is scored."""
+    if train.isEmpty():
+        columns = ["TRIP_DATE"] + (["TARGET"] if "TARGET" in test.columns else [])
+        nothing = [F.lit(None).cast("array<double>").alias("probability"), F.lit(None).cast("double").alias("prediction")]
+        return test.select(*columns, *nothing).limit(0)
     return score_days(fit_drop_model(train, seed), test)
 
 
@@ -177,8 +181,17 @@ def prediction_report(probabilities: DataFrame, n: int = 30) -> DataFrame:
 
 
 def next_day_drop_forecast(features: DataFrame, seed: int = SEED) -> DataFrame:
-    """Score the latest day, whose tomorrow is unknown, with a model trained on all labelled days."""
+    """Score the latest day, whose tomorrow is unknown, with a model trained on all labelled days.
+
+    Without a labelled day there is nothing to learn from and no forecast.
+    """
     labelled = revenue_drop_label(features)
+    if labelled.isEmpty():
+        return features.select(
+            "TRIP_DATE",
+            F.lit(None).cast("double").alias("P_DROP"),
+            F.lit(None).cast("int").alias("prediction_calibrated"),
+        ).limit(0)
     latest = features.orderBy(F.col("TRIP_DATE").desc()).limit(1)
     model = fit_drop_model(labelled, seed)
     p = vector_to_array(F.col("probability"))[1]

@@ -250,7 +250,8 @@ def gold_job(
     the cube and the two that need trip rows (tip percentiles and idle
     gaps) scan silver once each. Mart writes are independent jobs,
     submitted ``parallelism`` at a time, and the whole set is committed
-    together: readers never see marts of two different runs.
+    together. If only some ``marts`` are named, the others stay as the
+    previous version has them.
     """
     silver = read_layer(spark, silver_root, silver_schema())
     checkpoint_dir(spark)
@@ -260,7 +261,7 @@ def gold_job(
     version = new_version(gold_root)
     specs = {n: mart_spec(built[n], MART_FORMATS[n]) for n in names}
     written = write_tables(gold_root, version, specs, parallelism)
-    committed = commit(spark, gold_root, version, {n: written[n] for n in names})
+    committed = commit(spark, gold_root, version, {n: written[n] for n in names}, keep_others=marts is not None)
     return GoldRun(committed, {n: built[n] for n in names})
 
 
@@ -278,11 +279,13 @@ def ml_job(
 
     ``features_root`` is a layer holding the daily features as ``table``
     (the main table, or ``daily_ml_features`` of a gold layer). They are
-    read by partition discovery (TRIP_DATE from the folder names). The
+    read with their declared schema (TRIP_DATE from the folder names), so a
+    history too short for any feature gives an empty report. The
     labelled table is checkpointed once: the split, the fit and the scoring
     all reuse it.
     """
-    stored = read_layer(spark, features_root, table=table)
+    no_trips = spark.createDataFrame([], silver_schema())
+    stored = read_layer(spark, features_root, mart_schema(features.daily_ml_features(no_trips)), table)
     checkpoint_dir(spark)
     labelled = model.revenue_drop_label(stored).checkpoint(eager=True)
     train, test = model.train_test_split(labelled, seed=seed)

@@ -27,7 +27,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,7 @@ MAIN = ""  # name of the table stored at the version folder itself
 
 COMMIT_SCHEMA = T.StructType(
     [
+        T.StructField("number", T.LongType()),
         T.StructField("version", T.StringType()),
         T.StructField(
             "tables",
@@ -42,6 +43,7 @@ COMMIT_SCHEMA = T.StructType(
                 T.StructType(
                     [
                         T.StructField("name", T.StringType()),
+                        T.StructField("version", T.StringType()),
                         T.StructField("format", T.StringType()),
                         T.StructField("rows", T.LongType()),
                         T.StructField("partition_by", T.ArrayType(T.StringType())),
@@ -105,9 +107,10 @@ def table_path(root: str, version: str, name: str = MAIN) -> str:
 def write_table(spec: TableSpec, path: str) -> Written:
     """Write one table to a new folder; the row count is observed during the write."""
     observation = Observation(f"rows_{uuid.uuid4().hex}")
-    data = spec.df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    data = spec.df
     if spec.partition_by and spec.cluster_partitions:
         data = data.repartition(*spec.partition_by)
+    data = data.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = data.write.mode("errorifexists")
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
@@ -142,14 +145,35 @@ def write_tables(
     return written
 
 
-def commit(spark: SparkSession, root: str, version: str, written: Mapping[str, Written]) -> Version:
-    """Make a fully written version the current one."""
-    record = [
-        (
-            version,
-            [(name, w.format, w.rows, list(w.partition_by)) for name, w in written.items()],
-        )
-    ]
+def _latest_commit(spark: SparkSession, root: str) -> Row | None:
+    try:
+        log = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return log.orderBy(F.col("number").desc_nulls_last(), F.col("version").desc()).first()
+
+
+def commit(
+    spark: SparkSession,
+    root: str,
+    version: str,
+    written: Mapping[str, Written],
+    keep_others: bool = False,
+) -> Version:
+    """Make a fully written version the current one.
+
+    Versions are numbered from the commit log, so a run is current after its
+    commit whatever its machine's clock says. With ``keep_others`` tables that
+    this run didn't write stay as the previous version has them.
+    """
+    previous = _latest_commit(spark, root)
+    tables = {name: (name, version, w.format, w.rows, list(w.partition_by)) for name, w in written.items()}
+    if previous and keep_others:
+        written = {**_tables_of(root, previous), **written}
+        tables = {t["name"]: (t["name"], t["version"] or previous["version"], *t[2:]) for t in previous["tables"]} | tables
+    record = [((previous["number"] or 0) + 1 if previous else 1, version, list(tables.values()))]
     spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
         f"{root}/_commits"
     )
@@ -174,26 +198,22 @@ def write_layer(
 
 def current_version(spark: SparkSession, root: str) -> Version:
     """The latest committed version of the layer at ``root``."""
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits")
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"no committed layer under {root}") from err
-    latest = log.orderBy(F.col("version").desc()).limit(1).collect()
-    if not latest:
+    latest = _latest_commit(spark, root)
+    if latest is None:
         raise FileNotFoundError(f"no committed layer under {root}")
-    rec = latest[0]
-    tables = {
+    return Version(root, latest["version"], _tables_of(root, latest))
+
+
+def _tables_of(root: str, record: Row) -> dict[str, Written]:
+    return {
         t["name"]: Written(
-            table_path(root, rec["version"], t["name"]),
+            table_path(root, t["version"] or record["version"], t["name"]),
             t["format"],
             t["rows"],
             tuple(t["partition_by"] or ()),
         )
-        for t in rec["tables"]
+        for t in record["tables"]
     }
-    return Version(root, rec["version"], tables)
 
 
 def read_table(spark: SparkSession, written: Written, schema: T.StructType | None = None) -> DataFrame:
