@@ -27,10 +27,10 @@ def in_units(c: Column, scale: int = 2) -> Column:
     """True where ``c`` is finite, below 1e13 and exactly a multiple of 10**-scale.
 
     A double holding a two-decimal amount comes back unchanged from
-    rounding it in hundredths, so the test is exact for such values.
+    rounding it to whole hundredths, so the test is exact for such values.
     """
     unit = float(10**scale)
-    return (F.abs(c) < F.lit(_LIMIT)) & (F.round(c * unit) / F.lit(unit) == c)
+    return (F.abs(c) < F.lit(_LIMIT)) & (F.rint(c * unit) / F.lit(unit) == c)
 
 
 def exact_sum(c: Column | str, scale: int = 2) -> Column:
@@ -41,7 +41,7 @@ def exact_sum(c: Column | str, scale: int = 2) -> Column:
     c = _col(c)
     unit = 10**scale
     in_range = in_units(c, scale)
-    units = F.sum(F.when(in_range, F.round(c * unit).cast("long")))
+    units = F.sum(F.when(in_range, F.rint(c * unit).cast("long")))
     rest = F.sum(F.when(~in_range, c))
     base = units.cast("double") / F.lit(float(unit))
     return F.when(rest.isNull(), base).otherwise(F.coalesce(base, F.lit(0.0)) + rest)

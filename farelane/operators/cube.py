@@ -46,7 +46,7 @@ def trip_cube(silver: DataFrame) -> DataFrame:
         ok = in_units(c)
         s = _slug(m)
         aggs += [
-            F.sum(F.when(ok, F.round(c * 100).cast("long"))).alias(f"_u_{s}"),
+            F.sum(F.when(ok, F.rint(c * 100).cast("long"))).alias(f"_u_{s}"),
             F.sum(F.when(~ok, c)).alias(f"_r_{s}"),
             F.count(c).alias(f"_n_{s}"),
         ]

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions import day_of_week, exact_avg, exact_sum, hour_of, is_weekend_name, trip_date
+from farelane.functions import day_name, day_of_week, exact_avg, exact_sum, hour_of, is_weekend_name, trip_date
 from farelane.operators.cleaning import SILVER_TRIPS_SQL
 from farelane.operators.cube import TripSource
 from farelane.schema import (
@@ -40,13 +40,14 @@ def trip_fact_daily(trips: DataFrame | TripSource) -> DataFrame:
     """
     src = TripSource.of(trips)
     return (
-        src.df.groupBy(src.date().alias("TRIP_DATE"), src.day_name().alias("DAY_OF_WEEK"))
+        src.df.groupBy(src.date().alias("TRIP_DATE"))
         .agg(
             src.trips().alias("TOTAL_TRIPS"),
             src.total(TOTAL).alias("TOTAL_REVENUE_USD"),
             src.mean(TOTAL).alias("AVERAGE_FARE_USD"),
             src.mean(DURATION).alias("AVERAGE_DURATION_MINUTES"),
         )
+        .withColumn("DAY_OF_WEEK", day_name("TRIP_DATE"))
         .select(
             "TRIP_DATE",
             "DAY_OF_WEEK",
@@ -70,7 +71,6 @@ def trip_fact_hourly(trips: DataFrame | TripSource) -> DataFrame:
         src.df.groupBy(
             src.date().alias("TRIP_DATE"),
             src.hour().alias("TRIP_HOUR"),
-            src.day_name().alias("DAY_OF_WEEK"),
         )
         .agg(
             src.trips().alias("TOTAL_TRIPS"),
@@ -81,6 +81,7 @@ def trip_fact_hourly(trips: DataFrame | TripSource) -> DataFrame:
             src.mean(TIP).alias("AVERAGE_TIP_USD"),
             src.trips(where=src.airport()).alias("_airport_trips"),
         )
+        .withColumn("DAY_OF_WEEK", day_name("TRIP_DATE"))
         .select(
             "TRIP_DATE",
             "TRIP_HOUR",
@@ -157,14 +158,17 @@ def shift_change_uplift(trips: DataFrame | TripSource) -> DataFrame:
     )
 
 
-def tip_profile(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
+def tip_profile(silver: DataFrame, accuracy: int = 20000) -> DataFrame:
     """Mean and upper-quartile tip-to-fare ratio per pickup zone, hour and weekday.
 
     Only trips with a positive base fare count. The ratio is a fraction over
     any payment method. ``HIGH_TIP_ZONE`` is a number (the approximate 75th
     percentile of the ratios), not a flag; ``percentile_approx`` keeps a
     bounded sketch per group, so a hot zone never gathers its rows in one
-    place, and it is exact for groups below ``accuracy`` rows.
+    place, and with the default accuracy it is exact for groups below 10,000
+    rows. There are more groups than Spark keeps in its hash map for such
+    sketches; ``spark.sql.objectHashAggregate.sortBased.fallbackThreshold``
+    raises that limit where tasks have the memory.
     """
     ratios = silver.where(F.col(FARE) > 0).select(
         PICKUP_ZONE,

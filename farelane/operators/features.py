@@ -95,7 +95,7 @@ def revenue_features(
     numeric = [c for c in FEATURE_COLUMNS if c != "TRIP_DATE"]
     return (
         out.where(F.col("REV_LAG_7").isNotNull())
-        .fillna(0, subset=numeric)
+        .withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in numeric})
         .select(*partition, *FEATURE_COLUMNS)
     )
 

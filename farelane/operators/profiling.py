@@ -169,17 +169,15 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def json_row_sample(df: DataFrame, n: int = 1) -> DataFrame:
-    """Up to ``n`` rows as JSON text: the first rows in storage order.
+    """Up to ``n`` rows as JSON text: those with the smallest hashes.
 
-    Over the same files the same rows come back on every run (Spark packs
-    file splits in a fixed order and the limit keeps the first partitions'
-    rows first), and only the first split needs to be read, however large
-    the table. NULL fields are omitted; timestamps are ISO-8601 local
-    date-times.
+    The choice depends on the rows alone, not on how they are stored or
+    partitioned; each task passes on ``n`` rows at most. NULL fields are
+    omitted; timestamps are ISO-8601 local date-times.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
     options = {"timestampNTZFormat": JSON_TIMESTAMP_FORMAT, "timestampFormat": JSON_TIMESTAMP_FORMAT}
-    return df.limit(n).select(F.to_json(F.struct(*cols), options).alias("JSON"))
+    return df.orderBy(F.xxhash64(*cols)).limit(n).select(F.to_json(F.struct(*cols), options).alias("JSON"))
 
 
 # Reference SQL (DuckDB) over the raw ``trip_records`` view.
