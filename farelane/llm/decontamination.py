@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.llm.texts import slices
+
 #: One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 12
 #: Shorter items (in plain characters) are too common to count as leaks.
@@ -108,7 +110,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = _automaton(sent)
             for batch in batches:
-                rows = [(key, leak, *place) for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True) if text for leak, place in wanted.leaks(text).items()]
+                texts = (text for part in slices(batch.column(1)) for text in part.to_pylist())
+                rows = [(key, leak, *place) for key, text in zip(batch.column(0).to_pylist(), texts, strict=True) for leak, place in wanted.leaks(text).items()]
                 columns = zip(*rows, strict=True) if rows else [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "edits", "start", "end"])
 

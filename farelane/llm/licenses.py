@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelane.llm.texts import slices
+
 #: Phrases that name a license wherever their words follow each other.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 #: Short notices, in lower-case words, that are also found with errors.
@@ -106,7 +108,7 @@ def find_notices(text: str) -> tuple[int, list[tuple]]:
 
 @F.arrow_udf(_RESULT)
 def _scan(texts: pa.Array) -> pa.Array:
-    found = [find_notices(text or "") for text in texts.to_pylist()]
+    found = [find_notices(text) for part in slices(texts) for text in part.to_pylist()]
     spans = [[dict(zip(_SPAN.names, span, strict=True)) for span in spans] for _, spans in found]
     return pa.StructArray.from_arrays([pa.array([n for n, _ in found], pa.int64()), pa.array(spans, pa.list_(_ARROW_SPAN))], ["n_words", "spans"])
 

@@ -13,6 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
@@ -22,16 +23,13 @@ _powers = {_BASE: np.ones(1, np.uint64), _UNBASE: np.ones(1, np.uint64)}
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive parts of a text column with about `limit` bytes each, one text at least."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    if not len(texts):
-        return
-    ends = np.cumsum(np.diff(_offsets(texts)))
+    """Consecutive parts of a text column with about `limit` bytes each, one text at least; nulls become empty."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
     begin = 0
     while begin < len(texts):
         base = ends[begin - 1] if begin else 0
         end = max(begin + 1, int(np.searchsorted(ends, base + limit, side="right")))
-        yield texts.slice(begin, end - begin)
+        yield texts.slice(begin, end - begin).cast(pa.large_string()).fill_null("")
         begin = end
 
 

@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 #: Words that go to the library in one string, parted by a special token.
 GROUP = 256
 
