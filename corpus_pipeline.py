@@ -16,33 +16,38 @@ from farelane.llm.near_duplicates import near_duplicates
 from farelane.llm.passages import repeated_passages, without_passages
 from farelane.llm.queries import pack_tokens
 from farelane.llm.repetition import quality_rules
-from farelane.llm.tables import stored
+from farelane.llm.tables import bound_batches, stored
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    bound_batches(spark)
     return quality_rules(docs, into="_quality").where("_quality.kept").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    bound_batches(spark)
     return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one has; n_chars follows the text."""
+    bound_batches(spark)
     cut = without_passages(docs, repeated_passages(docs))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    bound_batches(spark)
     leaks = leaked_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of all documents with their places in training sequences."""
+    bound_batches(spark)
     return pack_tokens(docs)
 
 

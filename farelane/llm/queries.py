@@ -15,7 +15,7 @@ from farelane.llm.packing import pack, token_pieces
 from farelane.llm.passages import repeated_passages
 from farelane.llm.repetition import quality_rules
 from farelane.llm.sharding import hilbert_shards
-from farelane.llm.tables import new_folder
+from farelane.llm.tables import bound_batches, new_folder
 from farelane.llm.token_counts import count_tokens
 from farelane.llm.token_store import read_tokens, write_tokens
 
@@ -26,6 +26,7 @@ FOLDS = 5
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 

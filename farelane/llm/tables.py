@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from farelane.session import checkpoint_dir
 
 
+def bound_batches(spark: SparkSession, limit: int = 4 << 20) -> None:
+    """Make the session send rows to Python in batches of about `limit` bytes, whatever the length of the texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(limit))
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """Path of a folder that doesn't exist yet, under the folder all executors share."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
