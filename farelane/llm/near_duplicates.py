@@ -4,8 +4,9 @@ Tensored banding: two small collections of band hashes are made from minhash
 values, and every pair of one from each is the key of a hash table. 8 + 8
 bands of two values give 64 tables for the price of 32 hash functions. Each
 document is compared with the first of each of its buckets; only where a
-bucket still holds unconnected groups are pairs across those groups compared
-too, so large groups of copies never meet pair by pair, and no link is lost.
+bucket still holds unconnected groups are the members outside its largest
+group compared with the others too, so large groups of copies never meet pair
+by pair, and no link is lost.
 Links are confirmed on the full shingle sets.
 """
 
@@ -137,10 +138,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     label = F.coalesce("component", "node")
     labelled = members.join(groups, "node", "left").select("key", "node", "centre", label.alias("component"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    open_ = stored(labelled.join(mixed, "key").join(traits, "node"), "open")
-    sides = [open_.select("key", F.col("node").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("n", *_SKETCH, "component", "centre")]) for s in ("a", "b")]
-    across = sides[0].join(sides[1], "key").where((F.col("a") < F.col("b")) & (F.col("a") != F.col("a_centre")) & (F.col("a_component") != F.col("b_component")) & alike)
+    sizes = labelled.groupBy("key", "component").count()
+    mixed = sizes.groupBy("key").agg(F.count("*").alias("groups"), F.max_by("component", F.struct("count", "component")).alias("largest")).where("groups > 1").drop("groups")
+    inner = labelled.where("node <> centre").join(mixed, "key").join(traits, "node")
+    open_ = stored(inner.withColumn("large", F.col("component") == F.col("largest")), "open")
+    sides = [open_.select("key", F.col("node").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("n", *_SKETCH, "component", "large")]) for s in ("a", "b")]
+    # One of two groups is not the bucket's largest, so members of that one are never compared with each other.
+    unlinked = F.col("a_large") | (F.col("a") < F.col("b"))
+    across = sides[0].join(sides[1].where("not b_large"), "key").where(unlinked & (F.col("a_component") != F.col("b_component")) & alike)
     more = confirmed(across.select("a", "b").distinct())
     if not more.isEmpty():
         groups = components(links.unionByName(more))
