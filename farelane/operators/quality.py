@@ -5,8 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.money import exact_sum
 from farelane.operators.cleaning import SILVER_TRIPS_SQL
-from farelane.schema import DISTANCE, DURATION, FARE
+from farelane.schema import DISTANCE, DURATION, FARE, SILVER_COLUMNS
+
+#: The parts that a trip's total charge should add up to, as the raw records name them.
+CHARGE_PARTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "Airport_fee",
+    "cbd_congestion_fee",
+)
+#: Copies of one repeated trip that one task writes at most.
+COPIES_PER_TASK = 100_000
 
 
 def duplicate_trip_rows(df: DataFrame) -> DataFrame:
@@ -91,6 +107,67 @@ def zone_reference_check(
     )
 
 
+def charge_reconciliation_daily(raw: DataFrame) -> DataFrame:
+    """Per provider and pickup date, trips whose total differs from the sum of its parts.
+
+    TRIPS, MISMATCHED_TRIPS, EXCESS_USD (totals above their parts) and
+    SHORTFALL_USD (below them). A missing part counts 0 and gaps are whole
+    cents. A gap that is no finite number is a mismatch without an amount.
+    """
+    parts = sum((F.coalesce(F.col(f"`{c}`"), F.lit(0.0)) for c in CHARGE_PARTS), F.lit(0.0))
+    gap = F.col("total_amount") - parts
+    cents = F.rint(gap * 100) / 100
+    trips = raw.select(
+        F.col("VendorID").alias("PROVIDER_VENDOR_ID"),
+        F.to_date("tpep_pickup_datetime").alias("TRIP_DATE"),
+        F.when(F.abs(gap) < 1e13, cents).otherwise(gap).alias("_gap"),
+    )
+    gap, finite = F.col("_gap"), F.abs("_gap") < float("inf")
+    return trips.groupBy("PROVIDER_VENDOR_ID", "TRIP_DATE").agg(
+        F.count(F.lit(1)).alias("TRIPS"),
+        F.count(F.when(gap != 0, 1)).alias("MISMATCHED_TRIPS"),
+        F.coalesce(exact_sum(F.when(finite & (gap > 0), gap)), F.lit(0.0)).alias("EXCESS_USD"),
+        F.coalesce(exact_sum(F.when(finite & (gap < 0), -gap)), F.lit(0.0)).alias("SHORTFALL_USD"),
+    )
+
+
+def distinct_trips_with_faults(silver: DataFrame) -> DataFrame:
+    """Each distinct silver row once, with FAULTS (a list, empty if none) and COPIES."""
+    checks = {
+        "NONPOSITIVE_FARE": F.col(FARE) <= 0,
+        "ZERO_DISTANCE": F.col(DISTANCE) == 0,
+        "NEGATIVE_DURATION": F.col(DURATION) < 0,
+        "NULL_DURATION": F.col(DURATION).isNull(),
+    }
+    faults = F.array_compact(F.array(*[F.when(found, F.lit(name)) for name, found in checks.items()]))
+    distinct = silver.groupBy(*SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("COPIES"))
+    return distinct.select(*SILVER_COLUMNS, faults.alias("FAULTS"), "COPIES")
+
+
+def accepted_trips(distinct: DataFrame) -> DataFrame:
+    """Rows without a fault, from :func:`distinct_trips_with_faults`."""
+    return distinct.where(F.size("FAULTS") == 0).drop("COPIES")
+
+
+def quarantined_trips(distinct: DataFrame) -> DataFrame:
+    """Rows with faults; of a repeated row, all copies but one are REPEATED.
+
+    Copies are dealt out in blocks, so a row repeated very often is written
+    by many tasks.
+    """
+    faulty = distinct.where(F.size("FAULTS") > 0).drop("COPIES")
+    rest = F.col("COPIES") - 1 - F.col("_block") * COPIES_PER_TASK
+    copies = (
+        distinct.where(F.col("COPIES") > 1)
+        .withColumn("_block", F.explode(F.expr(f"sequence(0, (COPIES - 2) div {COPIES_PER_TASK})")))
+        .withColumn("_copies", F.least(rest, F.lit(COPIES_PER_TASK)).cast("int"))
+        .repartition("_block", *SILVER_COLUMNS)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .select(*SILVER_COLUMNS, F.array_append("FAULTS", F.lit("REPEATED")).alias("FAULTS"))
+    )
+    return faulty.unionByName(copies)
+
+
 # Reference SQL (DuckDB) over the raw ``trip_records`` and ``taxi_zones`` views.
 DUPLICATE_TRIP_ROWS_SQL = """
 SELECT *, count(*) AS OCCURRENCES FROM trip_records GROUP BY ALL HAVING count(*) > 1
@@ -118,3 +195,26 @@ SELECT LOCATION_ID, PICKUP_TRIPS, DROP_OFF_TRIPS, known.LocationID IS NOT NULL A
   coalesce(known.named, false) AS HAS_ZONE_NAME
 FROM used LEFT JOIN known ON used.LOCATION_ID = known.LocationID
 """
+
+CHARGE_RECONCILIATION_DAILY_SQL = f"""
+WITH gaps AS (
+  SELECT VendorID, tpep_pickup_datetime::DATE AS d,
+    round((total_amount - ({" + ".join(f"coalesce({c}, 0)" for c in CHARGE_PARTS)})) * 100) AS cents
+  FROM trip_records)
+SELECT VendorID AS PROVIDER_VENDOR_ID, d AS TRIP_DATE, count(*) AS TRIPS,
+  count(*) FILTER (WHERE cents <> 0) AS MISMATCHED_TRIPS,
+  coalesce(sum(cents) FILTER (WHERE cents > 0 AND isfinite(cents)), 0) / 100 AS EXCESS_USD,
+  coalesce(-sum(cents) FILTER (WHERE cents < 0 AND isfinite(cents)), 0) / 100 AS SHORTFALL_USD
+FROM gaps GROUP BY ALL
+"""
+
+TRIP_QUALITY_GATE_SQL = f"""WITH silver AS ({SILVER_TRIPS_SQL}),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY {", ".join(SILVER_COLUMNS)}) AS copy FROM silver)
+SELECT {", ".join(SILVER_COLUMNS)}, list_filter([
+  CASE WHEN BASE_FARE_AMOUNT_USD <= 0 THEN 'NONPOSITIVE_FARE' END,
+  CASE WHEN TRIP_DISTANCE_MILES = 0 THEN 'ZERO_DISTANCE' END,
+  CASE WHEN TRIP_DURATION_IN_MINUTES < 0 THEN 'NEGATIVE_DURATION' END,
+  CASE WHEN TRIP_DURATION_IN_MINUTES IS NULL THEN 'NULL_DURATION' END,
+  CASE WHEN copy > 1 THEN 'REPEATED' END], lambda fault: fault IS NOT NULL) AS FAULTS
+FROM numbered
+"""

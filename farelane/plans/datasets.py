@@ -18,6 +18,7 @@ from farelane.operators import (
     features,
     legacy,
     model,
+    occupancy,
     profiling,
     quality,
     recommend,
@@ -251,6 +252,16 @@ def zone_demand_volatility_daily(spark: SparkSession, data_dir: str) -> DataFram
     return volatility.zone_demand_volatility_daily(_silver(spark, data_dir))
 
 
+def trips_in_progress_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the peak and mean number of trips under way at once."""
+    return occupancy.trips_in_progress_hourly(trip_records_in(spark, data_dir))
+
+
+def charge_reconciliation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and date, trips whose total charge differs from the sum of its parts."""
+    return quality.charge_reconciliation_daily(trip_records_in(spark, data_dir))
+
+
 # Driver advice ------------------------------------------------------------
 
 
@@ -338,6 +349,14 @@ def silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.silver_job(spark, f"{root}/bronze", f"{root}/silver").layer
 
 
+def trip_quality_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split a stored silver layer into accepted and quarantined trips; return both with their faults."""
+    root = new_run_dir(spark, "trip_quality_gate_job")
+    write_layer(_silver(spark, data_dir), f"{root}/silver")
+    tables = jobs.trip_quality_gate_job(spark, f"{root}/silver", f"{root}/gate")
+    return tables["accepted"].unionByName(tables["quarantine"])
+
+
 def gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run bronze, silver and gold jobs; return MART and ROW_COUNT of each mart."""
     root = new_run_dir(spark, "gold_job")
@@ -482,6 +501,12 @@ def feed_zone_demand_hourly_stream(spark: SparkSession, data_dir: str) -> DataFr
     return feed.feed_zone_demand_hourly_stream(spark, _feed_source(data_dir), table, ckpt)
 
 
+def feed_arrival_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and late messages per arrival hour, kept current from the feed stream; return the table."""
+    table, ckpt = _stream_dirs(spark, "feed_arrival_hourly_stream")
+    return feed.feed_arrival_hourly_stream(spark, _feed_source(data_dir), table, ckpt)
+
+
 def feed_duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages delivered more than once."""
     return feed_batch.feed_duplicate_messages(trip_feed_in(spark, data_dir))

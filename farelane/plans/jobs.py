@@ -21,6 +21,7 @@ from farelane.operators import (
     legacy,
     model,
     profiling,
+    quality,
     recommend,
     volatility,
 )
@@ -151,6 +152,22 @@ def silver_job(spark: SparkSession, bronze_root: str, silver_root: str) -> Layer
     return _profiled_layer(spark, silver, silver_root, silver_schema(), profile, "snappy")
 
 
+def trip_quality_gate_job(spark: SparkSession, silver_root: str, gate_root: str) -> dict[str, DataFrame]:
+    """Split the silver layer into the tables ``accepted`` and ``quarantine``; returns both.
+
+    They are committed together, so a rerun replaces both at once. Identical
+    rows are brought together once, in a table ``_distinct`` beside them.
+    """
+    distinct = quality.distinct_trips_with_faults(read_layer(spark, silver_root, silver_schema()))
+    version = new_version(gate_root)
+    counted = write_tables(gate_root, version, {"_distinct": TableSpec(distinct)})["_distinct"]
+    rows = read_table(spark, counted, distinct.schema)
+    tables = {"accepted": quality.accepted_trips(rows), "quarantine": quality.quarantined_trips(rows)}
+    written = write_tables(gate_root, version, {name: TableSpec(df) for name, df in tables.items()})
+    commit(spark, gate_root, version, written)
+    return {name: read_table(spark, written[name], df.schema) for name, df in tables.items()}
+
+
 # Output format of each gold mart: fact and volatility marts are header CSV,
 # advice marts and the daily features are Parquet.
 MART_FORMATS = {

@@ -108,6 +108,14 @@ def late_trips(messages: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> Dat
     )
 
 
+def arrivals_hourly(messages: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """MESSAGES and LATE_MESSAGES per wall-clock date and hour of arrival, from canonical messages."""
+    late = F.when(delivery_lag_seconds() > late_after, 1)
+    return messages.groupBy(F.to_date("received_at").alias("RECEIVED_DATE"), F.hour("received_at").alias("RECEIVED_HOUR")).agg(
+        F.count(F.lit(1)).alias("MESSAGES"), F.count(late).alias("LATE_MESSAGES")
+    )
+
+
 def _start(writer, checkpoint: str, every: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if every is None:
@@ -274,17 +282,23 @@ def feed_late_trips(
     )
 
 
+# Aggregated tables by name, each made from the distinct messages of the feed.
+_AGGREGATES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "trip_fact_daily": lambda feed: facts.trip_fact_daily(clean_messages(feed).select(*SILVER_COLUMNS)),
+    "zone_demand_hourly": lambda feed: facts.zone_demand_hourly(clean_messages(feed).select(*SILVER_COLUMNS)),
+    "arrivals_hourly": lambda feed: arrivals_hourly(canonical_messages(feed)),
+}
+
+
 def _run_aggregate(
     spark: SparkSession,
     source: FeedSource,
     table: str,
     checkpoint: str,
-    mart: Callable[[DataFrame], DataFrame],
+    kind: str,
     keys: Sequence[str],
 ) -> DataFrame:
-    feed = distinct_messages(source.read(spark))
-    trips = clean_messages(feed).select(*SILVER_COLUMNS)
-    aggregate = mart(trips)
+    aggregate = _AGGREGATES[kind](distinct_messages(source.read(spark)))
     stream_updates_to_table(aggregate, table, checkpoint)
     return _current_values(spark, table, aggregate.schema, keys)
 
@@ -296,7 +310,7 @@ def feed_trip_fact_daily_stream(
     checkpoint: str,
 ) -> DataFrame:
     """Daily trip facts kept up to date from the feed; returns the current table."""
-    return _run_aggregate(spark, source, table, checkpoint, facts.trip_fact_daily, ["TRIP_DATE"])
+    return _run_aggregate(spark, source, table, checkpoint, "trip_fact_daily", ["TRIP_DATE"])
 
 
 def feed_zone_demand_hourly_stream(
@@ -307,10 +321,20 @@ def feed_zone_demand_hourly_stream(
 ) -> DataFrame:
     """Hourly pickup-zone demand kept up to date from the feed; returns the current table."""
     return _run_aggregate(
-        spark, source, table, checkpoint, facts.zone_demand_hourly, ["TRIP_DATE", "TRIP_HOUR", PICKUP_ZONE]
+        spark, source, table, checkpoint, "zone_demand_hourly", ["TRIP_DATE", "TRIP_HOUR", PICKUP_ZONE]
     )
 
 
+def feed_arrival_hourly_stream(
+    spark: SparkSession,
+    source: FeedSource,
+    table: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Messages per arrival hour kept up to date from the feed; returns the current table."""
+    return _run_aggregate(spark, source, table, checkpoint, "arrivals_hourly", ["RECEIVED_DATE", "RECEIVED_HOUR"])
+
+
 # Long-running variants: each returns the running query; it keeps the same
 # table and checkpoint as the catch-up functions above, so the two can take
 # turns on one table. Read aggregated tables with read_latest, and take a
@@ -321,10 +345,6 @@ _ROW_SHAPES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "silver": clean_messages,
     "late_trips": lambda feed: late_trips(canonical_messages(feed)),
 }
-_AGGREGATES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "trip_fact_daily": facts.trip_fact_daily,
-    "zone_demand_hourly": facts.zone_demand_hourly,
-}
 
 
 def start_feed_stream(
@@ -338,14 +358,14 @@ def start_feed_stream(
     """Start a feed job that keeps running, one micro-batch every ``every``.
 
     ``kind`` is ``bronze``, ``silver`` or ``late_trips`` (row tables) or
-    ``trip_fact_daily`` or ``zone_demand_hourly`` (update tables).
+    ``trip_fact_daily``, ``zone_demand_hourly`` or ``arrivals_hourly``
+    (update tables).
     """
     feed = distinct_messages(source.read(spark))
     if kind in _ROW_SHAPES:
         return _start(_rows_writer(_ROW_SHAPES[kind](feed), table), checkpoint, every)
     if kind in _AGGREGATES:
-        trips = clean_messages(feed).select(*SILVER_COLUMNS)
-        return _start(_updates_writer(_AGGREGATES[kind](trips), table), checkpoint, every)
+        return _start(_updates_writer(_AGGREGATES[kind](feed), table), checkpoint, every)
     raise ValueError(f"unknown feed job: {kind}")
 
 
@@ -382,3 +402,10 @@ FEED_TRIP_FACT_DAILY_STREAM_SQL = facts.TRIP_FACT_DAILY_SQL.replace(
 FEED_ZONE_DEMAND_HOURLY_STREAM_SQL = facts.ZONE_DEMAND_HOURLY_SQL.replace(
     "FROM trip_records", f"FROM {_DISTINCT_FEED}"
 )
+
+FEED_ARRIVAL_HOURLY_STREAM_SQL = f"""
+SELECT received_at::DATE AS RECEIVED_DATE, hour(received_at)::INTEGER AS RECEIVED_HOUR, count(*) AS MESSAGES,
+  count(*) FILTER (WHERE received_at - coalesce(tpep_dropoff_datetime, tpep_pickup_datetime)
+    > INTERVAL {LATE_AFTER_SECONDS} SECOND) AS LATE_MESSAGES
+FROM {_DISTINCT_FEED} GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,7 @@ DUCK_TYPES = {
     "timestamp_ntz": "TIMESTAMP",
     "boolean": "BOOLEAN",
     "array<double>": "DOUBLE[]",
+    "array<string>": "VARCHAR[]",
 }
 
 
@@ -52,6 +54,8 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()

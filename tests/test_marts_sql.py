@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from farelane.operators import features, profiling, quality, recommend, volatility, zones
+from farelane.operators import features, occupancy, profiling, quality, recommend, volatility, zones
 from farelane.plans import datasets
+from farelane.streaming import feed
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -15,6 +16,10 @@ CASES = [
     (datasets.duplicate_trip_rows, quality.DUPLICATE_TRIP_ROWS_SQL),
     (datasets.silver_anomaly_summary, quality.SILVER_ANOMALY_SUMMARY_SQL),
     (datasets.zone_reference_check, quality.ZONE_REFERENCE_CHECK_SQL),
+    (datasets.charge_reconciliation_daily, quality.CHARGE_RECONCILIATION_DAILY_SQL),
+    (datasets.trip_quality_gate_job, quality.TRIP_QUALITY_GATE_SQL),
+    (datasets.trips_in_progress_hourly, occupancy.TRIPS_IN_PROGRESS_HOURLY_SQL),
+    (datasets.feed_arrival_hourly_stream, feed.FEED_ARRIVAL_HOURLY_STREAM_SQL),
     (datasets.zone_demand_hourly_named, zones.ZONE_DEMAND_HOURLY_NAMED_SQL),
     (datasets.borough_trip_fact_daily, zones.BOROUGH_TRIP_FACT_DAILY_SQL),
     (datasets.demand_volatility_daily, volatility.DEMAND_VOLATILITY_DAILY_SQL),
