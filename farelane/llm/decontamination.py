@@ -2,7 +2,8 @@
 
 A copy with at most k edits holds at least one of the item's k + 1 parts
 unchanged. An automaton finds all parts in one pass over a text, and at each
-hit Myers' bit-parallel algorithm gives the edit distance of the whole item.
+hit Myers' bit-parallel algorithm gives the edit distance, first of the parts
+next to it, which rules out most hits, and then of the whole item.
 """
 
 from __future__ import annotations
@@ -41,6 +42,22 @@ def parts(item: str) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
+@lru_cache(maxsize=1 << 16)
+def runs_around(part: int, n: int) -> list[tuple[int, int]]:
+    """Runs of parts that hold a part, each twice as long as the one before; the whole item is left out.
+
+    If m parts together have fewer than m edits, so has one of their halves.
+    A copy is therefore found from at least one part whose runs all have
+    fewer edits than parts.
+    """
+    first, last, runs = 0, n, []
+    while last - first > 1:
+        runs.append((first, last))
+        middle = (first + last) // 2
+        first, last = (first, middle) if part < middle else (middle, last)
+    return runs[:0:-1]
+
+
 def closest(item: str, text: str) -> tuple[int, int]:
     """Smallest edit distance of the item to any stretch of the text, and where the first such stretch ends."""
     full, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
@@ -68,25 +85,36 @@ class Items:
         self.items = items
         owners = defaultdict(list)
         for i, (_, item) in enumerate(items):
-            for place, part in parts(item):
-                owners[part].append((i, place))
+            for number, (_, part) in enumerate(parts(item)):
+                owners[part].append((i, number))
         self.automaton = ahocorasick.Automaton()
         for part, at in owners.items():
             self.automaton.add_word(part, (len(part), at))
         self.automaton.make_automaton()
 
+    def _likely(self, item: str, number: int, text: str, begin: int) -> bool:
+        """Whether the parts around an exact one have few enough edits for the item to begin near `begin`."""
+        n = len(item) // CHARS_PER_EDIT + 1
+        for first, last in runs_around(number, n):
+            a, b, edits = first * len(item) // n, last * len(item) // n, last - first - 1
+            if closest(item[a:b], text[max(0, begin + a - edits) : max(0, begin + b + edits)])[0] > edits:
+                return False
+        return True
+
     def leaks(self, text: str) -> dict[int, tuple[int, int, int]]:
         """item_id to (edits, start, end) of its closest copy, in plain characters."""
         if not self.items:
             return {}
         text, tried, found = plain(text), defaultdict(list), {}
         for last, (length, owners) in self.automaton.iter(text):
-            for i, place in owners:
+            for i, number in owners:
                 key, item = self.items[i]
                 edits = len(item) // CHARS_PER_EDIT
-                begin = last + 1 - length - place
+                begin = last + 1 - length - number * len(item) // (edits + 1)
                 if found.get(key, (1,))[0] == 0 or any(a <= begin <= b for a, b in tried[i][-1:]):
                     continue
+                if not self._likely(item, number, text, begin):
+                    continue
                 tried[i].append((begin, begin + edits))
                 low = max(0, begin - edits)
                 distance, end = closest(item, text[low : begin + len(item) + 3 * edits])

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from farelane.llm.decontamination import closest, leaked_items
+from farelane.llm.decontamination import CHARS_PER_EDIT, Items, closest, leaked_items, plain
 from farelane.llm.language import language_dictionaries, predict_language
 from farelane.llm.licenses import find_notices, license_notices
 from farelane.llm.repetition import quality_rules
@@ -44,6 +44,21 @@ def test_bit_parallel_distance_equals_the_table():
         assert closest(item, text) == (min(row), row.index(min(row)))
 
 
+def test_copies_with_all_edits_allowed_are_found():
+    rng = random.Random(8)
+    items = [(i, plain(prose(rng, rng.randint(9, 40)))) for i in range(30)]
+    search = Items(items)
+    for key, item in items:
+        for _ in range(5):
+            copy = list(item)
+            for _ in range(len(item) // CHARS_PER_EDIT):
+                at = rng.randrange(len(copy))
+                copy[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "q"])
+            text = plain(f"{prose(rng, 20)} {''.join(copy)} {prose(rng, 20)}")
+            within = closest(item, text)[0] <= len(item) // CHARS_PER_EDIT
+            assert (key in search.leaks(text)) == within
+
+
 def test_leaks_with_edits_are_found_and_clean_documents_left(spark, docs):
     rng = random.Random(5)
     items = [(i, prose(rng, 30)) for i in range(12)] + [(50, "too short"), (51, None)]
