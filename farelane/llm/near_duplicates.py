@@ -81,7 +81,7 @@ def _signatures(words: Words) -> pa.StructArray:
 
 @F.arrow_udf(_SIGNATURE)
 def _signature(texts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_signatures(Words(part)) for part in slices(texts)] or [_signatures(Words(pa.array([], pa.large_string())))])
+    return pa.concat_arrays([_signatures(Words(part, lower=True)) for part in slices(texts)] or [_signatures(Words(pa.array([], pa.large_string())))])
 
 
 @F.arrow_udf(T.BooleanType())
@@ -91,7 +91,7 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     for left in slices(a):
         right = b.slice(done, len(left)).cast(pa.large_string()).fill_null("")
         done += len(left)
-        sets = [_shingles(Words(side)) for side in (left, right)]
+        sets = [_shingles(Words(side, lower=True)) for side in (left, right)]
         doc, hashes = (np.concatenate(x) for x in zip(*sets, strict=True))
         total = np.bincount(doc, minlength=len(left))
         shared = np.bincount(doc[repeats(doc, hashes)[0]], minlength=len(left))
@@ -102,8 +102,8 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document.
 
-    Two documents are linked if their sets of 5-word shingles have a
-    similarity of 0.85 or more; component_id is the smallest doc_id that links
+    Two documents are linked if their sets of 5-word shingles, with A-Z in
+    lower case, have a similarity of 0.85 or more; component_id is the smallest doc_id that links
     lead to, and that document is kept. Documents without a word, or with a
     null doc_id, are linked with nothing and kept. Rows that repeat an id and
     text are returned each, with equal results.

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _powers = {_BASE: np.ones(1, np.uint64), _UNBASE: np.ones(1, np.uint64)}
 
@@ -70,15 +72,21 @@ class Rolling:
 
 @dataclass
 class Words:
-    """The words of one slice of texts. `doc` is each word's text, `first` each text's first word."""
+    """The words of one slice of texts. `doc` is each word's text, `first` each text's first word.
+
+    With `lower`, A-Z are taken in lower case.
+    """
 
     texts: pa.Array
+    lower: bool = False
 
     def __post_init__(self) -> None:
         offsets = _offsets(self.texts)
         buffer = self.texts.buffers()[2]
         data = np.frombuffer(buffer, np.uint8) if buffer else np.zeros(0, np.uint8)
         self.data = data[offsets[0] : offsets[-1]]
+        if self.lower:
+            self.data = _LOWER[self.data]
         self.offsets = offsets - offsets[0]
         solid = np.zeros(len(self.data) + 2, bool)
         solid[1:-1] = ~_SPACE[self.data]
