@@ -18,6 +18,9 @@ from farelane.llm.queries import pack_tokens
 from farelane.llm.repetition import quality_rules
 from farelane.llm.tables import bound_batches, stored
 
+#: Percent of shared shingles from which a document counts as a copy that training doesn't need.
+COPY_PERCENT = 80
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -28,7 +31,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     bound_batches(spark)
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(near_duplicates(docs, min_percent=COPY_PERCENT).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

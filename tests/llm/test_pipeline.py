@@ -25,6 +25,14 @@ def test_stages_act_on_what_the_one_before_kept(spark, scratch):
     assert {r.doc_id for r in packed.collect()} == {0, 1, 2, 3, 4, 7, 8}
 
 
+def test_copies_with_a_similarity_over_80_percent_go(spark, scratch):
+    words = [f"w{i}" for i in range(104)]
+    # 100 shingles each; 90 are shared, 82 % of all
+    texts = [" ".join(words), " ".join([*words[:94], *(f"v{i}" for i in range(10))])]
+    docs = spark.createDataFrame([(i, t, None, "s", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()] == [0]
+
+
 def test_stages_accept_an_empty_table(spark, scratch):
     docs = spark.createDataFrame([], SCHEMA)
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
