@@ -31,11 +31,13 @@ def language_dictionaries(labelled: DataFrame, lang: str = "lang", text: str = "
     """A dictionary for each language, of at most SAMPLE_TEXTS texts and SAMPLE_CHARS characters of each.
 
     The texts with the smallest hashes are taken, so the choice depends on the
-    rows alone. Rows without a language or text are left out.
+    rows alone; copies of a text count once. Rows without a language or text are left out.
     """
     rows = labelled.select(F.col(f"`{lang}`").cast("string").alias("lang"), F.xxhash64(F.col(f"`{text}`")).alias("h"), F.substring(F.col(f"`{text}`"), 1, SAMPLE_CHARS).alias("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "text"))
-    sample = rows.where("lang is not null and length(text) > 0").withColumn("rank", rank).where(F.col("rank") <= SAMPLE_TEXTS)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    rows = rows.where("lang is not null and length(text) > 0")
+    picked = rows.select("lang", "h").distinct().withColumn("rank", rank).where(F.col("rank") <= SAMPLE_TEXTS)
+    sample = rows.join(F.broadcast(picked), ["lang", "h"]).groupBy("lang", "rank").agg(F.min("text").alias("text"))
     texts: dict[str, list[str]] = {}
     for row in sorted(sample.collect(), key=lambda r: (r.lang, r.rank)):
         texts.setdefault(row.lang, []).append(row.text)

@@ -92,6 +92,12 @@ def test_quality_measures_equal_brute_force(docs, rows, no_docs):
     assert quality_rules(no_docs).count() == 0
 
 
+def test_copies_count_once_in_dictionaries(spark):
+    texts = [f"text number {i}" for i in range(5)]
+    known = language_dictionaries(spark.createDataFrame([("aa", t) for t in texts * 60], "lang string, text string"))
+    assert sorted(known["aa"].decode().split("\n")) == texts
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(11)
     # Made-up languages with endings of their own
