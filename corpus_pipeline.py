@@ -29,9 +29,10 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, and one row of those that repeat an id and text."""
     bound_batches(spark)
-    return docs.join(near_duplicates(docs, min_percent=COPY_PERCENT).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(near_duplicates(docs, min_percent=COPY_PERCENT).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -33,6 +33,12 @@ def test_copies_with_a_similarity_over_80_percent_go(spark, scratch):
     assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()] == [0]
 
 
+def test_a_document_loaded_twice_stays_once(spark, scratch):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text, None, "s", len(text))] * 2 + [(2, "another text", None, "s", 12)], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()) == [1, 2]
+
+
 def test_stages_accept_an_empty_table(spark, scratch):
     docs = spark.createDataFrame([], SCHEMA)
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
