@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from farelane.llm.decontamination import leaked_items
 from farelane.llm.language import language_dictionaries, predict_language
 from farelane.llm.licenses import license_notices
+from farelane.llm.manifest import leaf_hash, merkle_tree, path_hash, root_from
 from farelane.llm.near_duplicates import near_duplicates
+from farelane.llm.neighbours import nearest
 from farelane.llm.packing import pack, token_pieces
 from farelane.llm.passages import repeated_passages
 from farelane.llm.repetition import quality_rules
@@ -18,10 +20,14 @@ from farelane.llm.sharding import hilbert_shards
 from farelane.llm.tables import bound_batches, new_folder
 from farelane.llm.token_counts import count_tokens
 from farelane.llm.token_store import read_tokens, write_tokens
+from farelane.llm.whitening import fit_whitening
 
 SEQUENCE_TOKENS = 2048
 CONTEXT_TOKENS = 1024
 SHARDS = 8
+NEIGHBOURS = 5
+#: One vector in so many asks for its neighbours.
+ASKING = 50
 FOLDS = 5
 
 
@@ -108,3 +114,30 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its bytes, its tokens, and whether it exceeds a context of 1024 tokens."""
     counts = count_tokens(_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding and leading component: its whitened value, and how well the components fit."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    fitted = fit_whitening(vectors, "embedding")
+    found = vectors.select("vec_id", fitted.apply(F.col("embedding")).alias("found"))
+    rows = found.select("vec_id", F.col("found.deviation").alias("deviation"), F.posexplode("found.whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(v) / fitted.total) for v in fitted.variances]).cast("array<double>")
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest embeddings by cosine of one embedding in 50."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest(vectors, vectors.where(F.col("vec_id") % ASKING == 0), NEIGHBOURS, "vec_id", "embedding")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its hash, the roots above it, and whether its proof holds for a copy that may have lost its line breaks."""
+    docs, text = _documents(spark, data_dir), F.col("text")
+    copy = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", leaf_hash(*values, text).alias("leaf"), leaf_hash(*values, copy).alias("copy"))
+    found = merkle_tree(leaves, "source", "doc_id", "leaf")
+    found = found.select("doc_id", "leaf", "proof.subroot", "proof.root", path_hash(F.col("proof.path")).alias("proof_sha256"), root_from(F.col("copy"), F.col("proof.path")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
