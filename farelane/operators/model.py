@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from operator import and_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -52,12 +53,23 @@ def revenue_drop_label(features: DataFrame) -> DataFrame:
     w = Window.orderBy("TRIP_DATE")
     nxt = F.lead("DAILY_REVENUE_USD").over(w)
     target = (nxt < F.lit(DROP_BELOW_MEAN) * F.col("ROLLING_MEAN_7")).cast("int")
-    return features.withColumn("TARGET", target).dropna()
+    labelled = features.withColumn("TARGET", target)
+    return labelled.where(reduce(and_, [F.col(c).isNotNull() for c in labelled.columns]))
 
 
 def assembler() -> VectorAssembler:
     """The eleven features, in order, as one vector column ``features``."""
-    return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
+    return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+
+
+def without_nan(days: DataFrame) -> DataFrame:
+    """Days whose NaN features are 0, as the trees accept none.
+
+    A single trip without a valid amount makes a day's revenue NaN, and the
+    features of the eight days after it.
+    """
+    doubles = [c for c, kind in days.dtypes if c in FEATURES and kind == "double"]
+    return days.withColumns({c: F.when(F.isnan(c), F.lit(0.0)).otherwise(F.col(c)) for c in doubles})
 
 
 def feature_vectors(labelled: DataFrame) -> DataFrame:
@@ -116,13 +128,13 @@ def drop_classifier(seed: int = SEED) -> Pipeline:
 
 def fit_drop_model(train: DataFrame, seed: int = SEED) -> PipelineModel:
     """Fit the weighted classifier on labelled training days."""
-    weighted = class_weights(train).withColumn("TARGET", F.col("TARGET").cast("double"))
+    weighted = class_weights(without_nan(train)).withColumn("TARGET", F.col("TARGET").cast("double"))
     return drop_classifier(seed).fit(weighted.coalesce(1))
 
 
 def score_days(model: PipelineModel, days: DataFrame) -> DataFrame:
     """TRIP_DATE, TARGET (when present), probability as array<double>, prediction."""
-    scored = model.transform(days)
+    scored = model.transform(without_nan(days))
     cols = ["TRIP_DATE"] + (["TARGET"] if "TARGET" in days.columns else [])
     return scored.select(
         *cols, vector_to_array("probability").alias("probability"), "prediction"
@@ -195,7 +207,7 @@ def next_day_drop_forecast(features: DataFrame, seed: int = SEED) -> DataFrame:
     latest = features.orderBy(F.col("TRIP_DATE").desc()).limit(1)
     model = fit_drop_model(labelled, seed)
     p = vector_to_array(F.col("probability"))[1]
-    return model.transform(latest).select(
+    return model.transform(without_nan(latest)).select(
         "TRIP_DATE",
         p.alias("P_DROP"),
         (p >= F.lit(ALERT_THRESHOLD)).cast("int").alias("prediction_calibrated"),
@@ -235,7 +247,7 @@ def walk_forward_backtest(
         test = weeks.where(F.col("FOLD_WEEK") == F.lit(week))
         model = fit_drop_model(train, seed)
         p = vector_to_array(F.col("probability"))[1]
-        return model.transform(test).select(
+        return model.transform(without_nan(test)).select(
             "FOLD_WEEK",
             "TRIP_DATE",
             p.alias("P_DROP"),

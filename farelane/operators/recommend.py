@@ -231,7 +231,9 @@ def next_pickup_gaps(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
         )
         .where(F.col("_n").isNotNull())
     )
-    ends = trips.groupBy(*group, "_slice").agg(
+    # The filter is always true. It keeps _copies among the columns, so that both
+    # branches read the same ones and share the grouping above.
+    ends = trips.where(F.col("_copies") > 0).groupBy(*group, "_slice").agg(
         F.min("_p_s").alias("_first_p_s"),
         F.max_by(PICKUP_ZONE, "_key").alias("_last_zone"),
         F.max_by("_d_s", "_key").alias("_last_d_s"),

@@ -25,12 +25,13 @@ from farelane.operators import (
     volatility,
     zones,
 )
-from farelane.plans import jobs
+from farelane.plans import jobs, refresh
 from farelane.schema import BRONZE_SCHEMA
 from farelane.session import checkpoint_dir, new_run_dir
 from farelane.sources.layers import read_layer, write_layer
 from farelane.sources.trips import (
     legacy_trip_records_in,
+    published_trips_in,
     taxi_zones_in,
     trip_feed_in,
     trip_records_in,
@@ -365,6 +366,27 @@ def gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.gold_job(spark, f"{root}/silver", f"{root}/gold").summary(spark)
 
 
+def _fresh_marts(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Silver and gold roots of a new run, built from raw trips."""
+    root = new_run_dir(spark, name)
+    write_layer(_silver(spark, data_dir), f"{root}/silver")
+    jobs.gold_job(spark, f"{root}/silver", f"{root}/gold")
+    return f"{root}/silver", f"{root}/gold"
+
+
+def incremental_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed to layers built from raw trips; trips and revenue of the dates it touches."""
+    roots = _fresh_marts(spark, data_dir, "incremental_refresh_job")
+    return refresh.incremental_refresh_job(spark, trip_feed_in(spark, data_dir), *roots)
+
+
+def month_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed to layers built from raw trips, then replace it by published records month by month."""
+    roots = _fresh_marts(spark, data_dir, "month_close_job")
+    refresh.incremental_refresh_job(spark, trip_feed_in(spark, data_dir), *roots)
+    return refresh.month_close_job(spark, published_trips_in(spark, data_dir), *roots)
+
+
 def ml_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily features, then train and report the drop model on them."""
     root = new_run_dir(spark, "ml_job")

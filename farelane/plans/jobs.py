@@ -8,12 +8,16 @@ state as one clean run. Jobs return lazy DataFrames over what they wrote.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelane.functions import trip_date
+
 from farelane.operators import (
     cleaning,
     facts,
@@ -25,8 +29,8 @@ from farelane.operators import (
     recommend,
     volatility,
 )
-from farelane.operators.cube import TripSource
-from farelane.schema import BRONZE_SCHEMA, SILVER_SCHEMA
+from farelane.operators.cube import TripSource, trip_cube
+from farelane.schema import BRONZE_SCHEMA, PICKUP, SILVER_SCHEMA
 from farelane.session import checkpoint_dir
 from farelane.sources.layers import (
     MAIN,
@@ -34,6 +38,7 @@ from farelane.sources.layers import (
     Version,
     Written,
     commit,
+    current_version,
     new_version,
     read_layer,
     read_table,
@@ -252,6 +257,46 @@ class GoldRun:
         return read_table(spark, self.version.tables[name], mart_schema(self.marts[name]))
 
 
+def pickup_dates(trips: DataFrame) -> list[date | None]:
+    """The pickup dates of some trips."""
+    return [row[0] for row in trips.select(trip_date(PICKUP)).distinct().collect()]  # one for each calendar date
+
+
+def on_dates(column: Column, dates: list[date | None]) -> Column:
+    """Whether a date is among these; NULL is found too."""
+    found = F.coalesce(column.isin([d for d in dates if d is not None]), F.lit(False))
+    return found | column.isNull() if None in dates else found
+
+
+def changed_parts(parts: Sequence[str], sources: Sequence[str]) -> list[str] | None:
+    """Parts that came or went since something was built from ``sources``; None if it has to be built anew."""
+    return sorted(set(parts) ^ set(sources)) if set(parts) & set(sources) else None
+
+
+def trip_cube_layer(spark: SparkSession, silver: Written, gold_root: str) -> TripSource:
+    """The trip cube of the silver layer, stored under the gold marts and brought up to date.
+
+    Only the pickup dates of trips that came or went since it was last
+    written are counted again. Being stored, it also cuts the lineage: a lost
+    executor never forces another scan of silver.
+    """
+    root = f"{gold_root}/_trip_cube"
+    trips = read_table(spark, silver, silver_schema())
+    schema = trip_cube(trips).schema
+    try:
+        old = current_version(spark, root)
+    except FileNotFoundError:
+        old = None
+    changed = changed_parts(silver.parts, old.sources) if old else None
+    if changed is None:
+        write_layer(trip_cube(trips), root, sources=silver.parts)
+    elif changed:
+        dates = pickup_dates(spark.read.schema(silver_schema()).parquet(*changed))
+        kept = read_table(spark, old.tables[MAIN], schema).where(~on_dates(F.col("TRIP_DATE"), dates))
+        write_layer(kept.unionByName(trip_cube(trips.where(on_dates(trip_date(PICKUP), dates)))), root, sources=silver.parts)
+    return TripSource(read_layer(spark, root, schema), rolled=True)
+
+
 def gold_job(
     spark: SparkSession,
     silver_root: str,
@@ -261,24 +306,22 @@ def gold_job(
 ) -> GoldRun:
     """Silver layer -> the gold marts, each in its own folder of one gold version.
 
-    The silver layer is read once into the trip cube, which is checkpointed
-    to the session's checkpoint folder (cutting its lineage, so a lost
-    executor never forces a rescan of silver); twelve marts are built from
-    the cube and the two that need trip rows (tip percentiles and idle
-    gaps) scan silver once each. Mart writes are independent jobs,
+    Twelve marts are built from the trip cube, a layer of its own beside the
+    marts that is brought up to date first (see :func:`trip_cube_layer`); the
+    two that need trip rows (tip percentiles and idle gaps) scan silver once
+    each. Mart writes are independent jobs,
     submitted ``parallelism`` at a time, and the whole set is committed
     together. If only some ``marts`` are named, the others stay as the
     previous version has them.
     """
-    silver = read_layer(spark, silver_root, silver_schema())
-    checkpoint_dir(spark)
-    cube = TripSource(TripSource.cube(silver).df.checkpoint(eager=True), rolled=True)
-    built = gold_marts(silver, cube)
+    trips = current_version(spark, silver_root).tables[MAIN]
+    silver = read_table(spark, trips, silver_schema())
+    built = gold_marts(silver, trip_cube_layer(spark, trips, gold_root))
     names = marts or list(built)
     version = new_version(gold_root)
     specs = {n: mart_spec(built[n], MART_FORMATS[n]) for n in names}
     written = write_tables(gold_root, version, specs, parallelism)
-    committed = commit(spark, gold_root, version, {n: written[n] for n in names}, keep_others=marts is not None)
+    committed = commit(spark, gold_root, version, {n: written[n] for n in names}, keep_others=marts is not None, sources=trips.parts)
     return GoldRun(committed, {n: built[n] for n in names})
 
 

@@ -16,15 +16,19 @@ table's Spark job committed, appends one record listing them to
   partial folder is never read;
 * nothing is deleted: old versions stay until an operator's retention
   policy removes them.
+
+Rows can also be added to a layer: the new version then lists the parts
+written earlier beside its own, and nothing is copied. A derived layer keeps
+the names of the parts it was built from, which tells what has changed since.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -47,10 +51,12 @@ COMMIT_SCHEMA = T.StructType(
                         T.StructField("format", T.StringType()),
                         T.StructField("rows", T.LongType()),
                         T.StructField("partition_by", T.ArrayType(T.StringType())),
+                        T.StructField("earlier", T.ArrayType(T.StringType())),
                     ]
                 )
             ),
         ),
+        T.StructField("sources", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -74,21 +80,28 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Written:
-    """A table written within a version folder."""
+    """A table written within a version folder, and the parts of earlier versions that belong to it."""
 
     path: str
     format: str
     rows: int
     partition_by: tuple[str, ...] = ()
+    earlier: tuple[str, ...] = ()
+
+    @property
+    def parts(self) -> tuple[str, ...]:
+        """All folders with rows of the table, newest first."""
+        return (self.path, *self.earlier)
 
 
 @dataclass(frozen=True)
 class Version:
-    """A committed run: its folder and tables."""
+    """A committed run: its folder, its tables, and the parts of another layer that they were built from."""
 
     root: str
     name: str
     tables: Mapping[str, Written]
+    sources: tuple[str, ...] = ()
 
     @property
     def path(self) -> str:
@@ -161,23 +174,29 @@ def commit(
     version: str,
     written: Mapping[str, Written],
     keep_others: bool = False,
+    sources: Sequence[str] = (),
 ) -> Version:
     """Make a fully written version the current one.
 
     Versions are numbered from the commit log, so a run is current after its
     commit whatever its machine's clock says. With ``keep_others`` tables that
-    this run didn't write stay as the previous version has them.
+    this run didn't write stay as the previous version has them, and so does
+    what it was built from.
     """
     previous = _latest_commit(spark, root)
-    tables = {name: (name, version, w.format, w.rows, list(w.partition_by)) for name, w in written.items()}
+    tables = {
+        name: (name, version, w.format, w.rows, list(w.partition_by), [p.removeprefix(f"{root}/") for p in w.earlier])
+        for name, w in written.items()
+    }
     if previous and keep_others:
         written = {**_tables_of(root, previous), **written}
         tables = {t["name"]: (t["name"], t["version"] or previous["version"], *t[2:]) for t in previous["tables"]} | tables
-    record = [((previous["number"] or 0) + 1 if previous else 1, version, list(tables.values()))]
+        sources = previous["sources"] or ()
+    record = [((previous["number"] or 0) + 1 if previous else 1, version, list(tables.values()), list(sources))]
     spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
         f"{root}/_commits"
     )
-    return Version(root, version, dict(written))
+    return Version(root, version, dict(written), tuple(sources))
 
 
 def write_layer(
@@ -187,21 +206,39 @@ def write_layer(
     partition_by: tuple[str, ...] = (),
     compression: str | None = "snappy",
     cluster_partitions: bool = False,
+    sources: Sequence[str] = (),
 ) -> Written:
     """Write ``df`` as the main table of a new version of ``root`` and commit it."""
     version = new_version(root)
     spec = TableSpec(df, fmt, tuple(partition_by), cluster_partitions, compression)
     written = write_tables(root, version, {MAIN: spec})
-    commit(df.sparkSession, root, version, written)
+    commit(df.sparkSession, root, version, written, sources=sources)
     return written[MAIN]
 
 
+def write_part(df: DataFrame, root: str, earlier: Sequence[str]) -> Written:
+    """Write ``df`` as a new Parquet part of a layer beside the ``earlier`` parts that stay.
+
+    Without rows nothing is committed and the layer stays as it is, unless
+    other parts than before are to stay.
+    """
+    old = current_version(df.sparkSession, root).tables[MAIN]
+    version = new_version(root)
+    new = write_table(TableSpec(df), table_path(root, version))
+    if not new.rows and tuple(earlier) == old.parts:
+        return old
+    rows = new.rows + (old.rows if tuple(earlier) == old.parts else df.sparkSession.read.parquet(*earlier).count() if earlier else 0)
+    whole = replace(new, rows=rows, earlier=tuple(earlier))
+    commit(df.sparkSession, root, version, {MAIN: whole})
+    return whole
+
+
 def current_version(spark: SparkSession, root: str) -> Version:
     """The latest committed version of the layer at ``root``."""
     latest = _latest_commit(spark, root)
     if latest is None:
         raise FileNotFoundError(f"no committed layer under {root}")
-    return Version(root, latest["version"], _tables_of(root, latest))
+    return Version(root, latest["version"], _tables_of(root, latest), tuple(latest["sources"] or ()))
 
 
 def _tables_of(root: str, record: Row) -> dict[str, Written]:
@@ -211,6 +248,7 @@ def _tables_of(root: str, record: Row) -> dict[str, Written]:
             t["format"],
             t["rows"],
             tuple(t["partition_by"] or ()),
+            tuple(f"{root}/{part}" for part in t["earlier"] or ()),
         )
         for t in record["tables"]
     }
@@ -230,7 +268,7 @@ def read_table(spark: SparkSession, written: Written, schema: T.StructType | Non
         if schema is None:
             raise ValueError("reading a CSV table needs its schema")
         return reader.option("header", True).csv(written.path)
-    return reader.parquet(written.path)
+    return reader.parquet(*written.parts)
 
 
 def read_layer(

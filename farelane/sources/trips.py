@@ -57,6 +57,11 @@ def trip_feed_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trip_feed(spark, trip_feed_path(data_dir))
 
 
+def published_trips_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``trip_feed_published`` of a data folder: the publisher's later records of feed trips."""
+    return read_trip_records(spark, _table_path(data_dir, "trip_feed_published"))
+
+
 def taxi_zones_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """``taxi_zones`` of a data folder."""
     return read_taxi_zones(spark, _table_path(data_dir, "taxi_zones"))
