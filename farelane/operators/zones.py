@@ -67,7 +67,39 @@ def borough_trip_fact_daily(trips: DataFrame | TripSource, zones: DataFrame) ->
     )
 
 
+#: Levels of the area report, each within the one before, with the columns that make its groups.
+AREA_LEVELS = {"TOTAL": 0, "SERVICE_ZONE": 1, "BOROUGH": 2, "ZONE": 3, "DATE": 4}
+
+
+def area_revenue_totals(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue of all trips, per service zone, borough, pickup zone and date, with a LEVEL for each row.
+
+    Trips are summed per zone and date before they are labelled. All levels
+    come from one pass over these sums; LEVEL tells a subtotal from a group
+    whose service zone or borough is NULL. Without trips there are no rows.
+    """
+    columns = ["SERVICE_ZONE", "BOROUGH", PICKUP_ZONE, "TRIP_DATE"]
+    sums = raw.groupBy(F.col("PULocationID").alias(PICKUP_ZONE), F.to_date("tpep_pickup_datetime").alias("TRIP_DATE")).agg(
+        F.count("*").alias("_trips"), exact_sum("total_amount").alias("_revenue")
+    )
+    names = zone_names(zones).drop("ZONE_NAME")
+    labelled = sums.join(names, sums[PICKUP_ZONE] == names["_zone_id"], "left").drop("_zone_id")
+    sets = [[F.col(c) for c in columns[:depth]] for depth in AREA_LEVELS.values()]
+    totals = labelled.groupingSets(sets, *columns).agg(
+        F.grouping_id().alias("_grouped"), F.coalesce(F.sum("_trips"), F.lit(0)).alias("TOTAL_TRIPS"), F.round(exact_sum("_revenue"), 2).alias("TOTAL_REVENUE_USD")
+    )
+    level = F.coalesce(*[F.when(F.col("_grouped") == (1 << len(columns) - depth) - 1, name) for name, depth in AREA_LEVELS.items()])
+    return totals.select(level.alias("LEVEL"), *columns, "TOTAL_TRIPS", "TOTAL_REVENUE_USD")
+
+
 # Reference SQL (DuckDB) over the raw ``trip_records`` and ``taxi_zones`` views.
+AREA_REVENUE_TOTALS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{level}' AS LEVEL, {", ".join(f"{c if i < depth else 'NULL'}::{kind} AS {name}" for i, (c, name, kind) in enumerate([("service_zone", "SERVICE_ZONE", "VARCHAR"), ("Borough", "BOROUGH", "VARCHAR"), ("PULocationID", "PICKUP_TAXI_ZONE_ID", "INTEGER"), ("tpep_pickup_datetime::DATE", "TRIP_DATE", "DATE")]))},
+  count(*) AS TOTAL_TRIPS, round({xsum("total_amount")}, 2) AS TOTAL_REVENUE_USD
+FROM trip_records LEFT JOIN taxi_zones ON PULocationID = LocationID {"GROUP BY 2, 3, 4, 5" if depth else ""}"""
+    for level, depth in AREA_LEVELS.items()
+)
+
 ZONE_DEMAND_HOURLY_NAMED_SQL = f"""WITH demand AS ({ZONE_DEMAND_HOURLY_SQL})
 SELECT demand.*, z.Borough AS BOROUGH, z.Zone AS ZONE_NAME, z.service_zone AS SERVICE_ZONE
 FROM demand LEFT JOIN taxi_zones z ON demand.PICKUP_TAXI_ZONE_ID = z.LocationID

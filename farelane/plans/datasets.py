@@ -16,16 +16,18 @@ from farelane.operators import (
     cleaning,
     facts,
     features,
+    idle,
     legacy,
     model,
     occupancy,
     profiling,
     quality,
     recommend,
+    unusual,
     volatility,
     zones,
 )
-from farelane.plans import jobs, refresh
+from farelane.plans import analyses, jobs, refresh
 from farelane.schema import BRONZE_SCHEMA
 from farelane.session import checkpoint_dir, new_run_dir
 from farelane.sources.layers import read_layer, write_layer
@@ -263,6 +265,32 @@ def charge_reconciliation_daily(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.charge_reconciliation_daily(trip_records_in(spark, data_dir))
 
 
+def zone_unusual_demand_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a zone had unusually many or few pickups for hours on end."""
+    return unusual.zone_unusual_demand_runs(trip_records_in(spark, data_dir))
+
+
+def area_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue with subtotals by service zone, borough, pickup zone and date."""
+    return zones.area_revenue_totals(trip_records_in(spark, data_dir), taxi_zones_in(spark, data_dir))
+
+
+def zone_taxi_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and date, idle taxis needed at midnight and left at the end of the day."""
+    return idle.zone_taxi_balance_daily(trip_records_in(spark, data_dir))
+
+
+def trip_distribution_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store trip summaries per date and zone; distinct routes and usual charges per week and borough from them."""
+    root = new_run_dir(spark, "trip_distribution_mart_job")
+    return analyses.trip_distribution_mart_job(spark, trip_records_in(spark, data_dir), taxi_zones_in(spark, data_dir), root)
+
+
+def zone_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-ahead forecasts of hourly pickups per zone for the later dates and the coming day."""
+    return analyses.zone_demand_forecast_job(spark, trip_records_in(spark, data_dir), new_run_dir(spark, "zone_demand_forecast_job"))
+
+
 # Driver advice ------------------------------------------------------------
 
 
@@ -281,6 +309,11 @@ def next_pickup_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.next_pickup_recommendation(_silver(spark, data_dir))
 
 
+def zone_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from a drop-off to the next pickup in its zone, by hour and weekday."""
+    return idle.zone_pickup_wait(trip_records_in(spark, data_dir))
+
+
 # Model features -----------------------------------------------------------
 
 
@@ -529,6 +562,18 @@ def feed_arrival_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_arrival_hourly_stream(spark, _feed_source(data_dir), table, ckpt)
 
 
+def feed_zone_demand_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts from the feed stream where a zone's hourly demand leaves its usual range."""
+    root, ckpt = _stream_dirs(spark, "feed_zone_demand_alert_stream")
+    return feed.feed_zone_demand_alert_stream(spark, _feed_source(data_dir), root, ckpt)
+
+
+def feed_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages matched with the publisher's later records, leftovers included."""
+    root = new_run_dir(spark, "feed_reconciliation_job")
+    return analyses.feed_reconciliation_job(spark, trip_feed_in(spark, data_dir), published_trips_in(spark, data_dir), root)
+
+
 def feed_duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages delivered more than once."""
     return feed_batch.feed_duplicate_messages(trip_feed_in(spark, data_dir))

@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelane.operators import cleaning, facts
 from farelane.operators.cleaning import SILVER_TRIPS_SQL
+from farelane.operators.unusual import COMPARED, DAY, hour_number, hour_start, unusual_hours
 from farelane.schema import (
     CANONICAL_NAMES,
     DROPOFF,
@@ -335,6 +336,66 @@ def feed_arrival_hourly_stream(
     return _run_aggregate(spark, source, table, checkpoint, "arrivals_hourly", ["RECEIVED_DATE", "RECEIVED_HOUR"])
 
 
+# Demand alerts ------------------------------------------------------------
+
+#: Messages count towards an hour's demand for so long after its end; then the hour is closed.
+CLOSED_AFTER_HOURS = 1
+DEMAND_SCHEMA = T.StructType(
+    [T.StructField(PICKUP_ZONE, T.IntegerType()), T.StructField("HOUR_NUMBER", T.LongType()), T.StructField("TRIPS", T.LongType()), T.StructField("LATEST_HOUR", T.LongType())]
+)
+
+
+def punctual_demand(messages: DataFrame) -> DataFrame:
+    """Per zone and pickup hour: messages that came before the hour was closed, and the latest hour in which any came."""
+    hour, received = hour_number("tpep_pickup_datetime"), hour_number("received_at")
+    punctual = received <= hour + CLOSED_AFTER_HOURS
+    return messages.groupBy(F.col("PULocationID").alias(PICKUP_ZONE), hour.alias("HOUR_NUMBER")).agg(
+        F.count(F.when(punctual, 1)).alias("TRIPS"), F.max(received).alias("LATEST_HOUR")
+    )
+
+
+def demand_alerts(demand: DataFrame) -> DataFrame:
+    """Alerts of all closed hours whose demand leaves the range of the same hour on the eight days before."""
+    latest = demand.agg(F.max("LATEST_HOUR")).first()[0]
+    found = unusual_hours(demand, DAY).where(F.col("HOUR_NUMBER") < F.lit(latest if latest is not None else 0) - CLOSED_AFTER_HOURS)
+    at = hour_start(F.col("HOUR_NUMBER"))
+    return found.select(
+        PICKUP_ZONE, F.to_date(at).alias("TRIP_DATE"), F.hour(at).alias("TRIP_HOUR"), "TRIPS", (F.col("EXPECTED") / F.lit(float(COMPARED))).alias("EXPECTED_TRIPS"), F.col("DIRECTION").alias("ALERT")
+    )
+
+
+def _alerts_writer(demand: DataFrame, root: str):
+    table = f"{root}/demand"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(table)
+        current = read_latest(batch.sparkSession, table, DEMAND_SCHEMA, [PICKUP_ZONE, "HOUR_NUMBER"])
+        write_layer(demand_alerts(current), f"{root}/alerts")
+
+    return demand.writeStream.outputMode("update").foreachBatch(publish)
+
+
+def start_demand_alerts(spark: SparkSession, source: FeedSource, root: str, checkpoint: str, every: str | None = "1 minute") -> StreamingQuery:
+    """Publish demand alerts from the feed with every micro-batch, as the layer ``<root>/alerts``.
+
+    Each batch replaces the alerts as a whole: messages can arrive out of
+    order and change the demand of hours already judged, and a batch that is
+    run again after a stop writes the same alerts. Without ``every`` the query
+    ends when it has read what is there.
+    """
+    return _start(_alerts_writer(punctual_demand(distinct_messages(source.read(spark))), root), checkpoint, every)
+
+
+def feed_zone_demand_alert_stream(spark: SparkSession, source: FeedSource, root: str, checkpoint: str) -> DataFrame:
+    """Read all of the feed that is there and return the current demand alerts."""
+    query = start_demand_alerts(spark, source, root, checkpoint, None)
+    query.awaitTermination()
+    try:
+        return read_layer(spark, f"{root}/alerts")
+    except FileNotFoundError:  # the feed has no file yet
+        return demand_alerts(spark.createDataFrame([], DEMAND_SCHEMA))
+
+
 # Long-running variants: each returns the running query; it keeps the same
 # table and checkpoint as the catch-up functions above, so the two can take
 # turns on one table. Read aggregated tables with read_latest, and take a
@@ -409,3 +470,19 @@ SELECT received_at::DATE AS RECEIVED_DATE, hour(received_at)::INTEGER AS RECEIVE
     > INTERVAL {LATE_AFTER_SECONDS} SECOND) AS LATE_MESSAGES
 FROM {_DISTINCT_FEED} GROUP BY ALL
 """
+
+FEED_ZONE_DEMAND_ALERT_STREAM_SQL = f"""WITH messages AS (
+  SELECT PULocationID AS zone, date_trunc('hour', tpep_pickup_datetime) AS moment, received_at FROM {_DISTINCT_FEED}),
+demand AS (SELECT zone, moment, count(*) AS n FROM messages WHERE received_at < moment + INTERVAL 2 HOUR GROUP BY ALL),
+closed AS (
+  SELECT zone, unnest(generate_series((SELECT min(moment) FROM demand), (SELECT max(received_at) - INTERVAL 2 HOUR FROM messages), INTERVAL 1 HOUR)) AS moment
+  FROM (SELECT DISTINCT zone FROM demand)),
+days AS (
+  SELECT c.zone, c.moment, sum(d.n) AS s, sum(d.n * d.n) AS q
+  FROM closed c JOIN demand d ON c.zone = d.zone AND hour(c.moment) = hour(d.moment) AND d.moment BETWEEN c.moment - INTERVAL 8 DAY AND c.moment - INTERVAL 1 DAY
+  GROUP BY ALL),
+judged AS (SELECT days.*, coalesce(n, 0) AS n FROM days LEFT JOIN demand USING (zone, moment))
+SELECT zone AS PICKUP_TAXI_ZONE_ID, moment::DATE AS TRIP_DATE, hour(moment)::INTEGER AS TRIP_HOUR, n::BIGINT AS TRIPS,
+  s::DOUBLE / 8 AS EXPECTED_TRIPS, CASE WHEN 8 * n > s THEN 'HIGH' ELSE 'LOW' END AS ALERT
+FROM judged WHERE 7 * (8 * n - s) * (8 * n - s) > 32 * (8 * q - s * s)
+"""

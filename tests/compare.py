@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("trip_records", "trip_records_legacy", "trip_feed", "taxi_zones")
+TABLES = ("trip_records", "trip_records_legacy", "trip_feed", "trip_feed_published", "taxi_zones")
 
 
 # Spark type names and the DuckDB types the reference SQL must produce.
