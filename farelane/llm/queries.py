@@ -87,7 +87,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, symbols and repeated stretches, and the verdict of the quality rules."""
-    return quality_rules(_documents(spark, data_dir).select("doc_id", "text")).select("doc_id", "quality.*")
+    found = quality_rules(_documents(spark, data_dir).select("doc_id", "text")).select("doc_id", "quality.*")
+    shares = [c for c in found.columns if "share" in c]
+    return found.select(*[c for c in found.columns if c not in shares], *shares)
 
 
 def substring_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
