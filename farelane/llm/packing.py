@@ -45,6 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, do
                         rows.append((key, piece, begin, stop - begin, ids[4 * begin : 4 * stop]))
                         begin, stop, piece = stop, stop + capacity, piece + 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _PIECES, strict=True)], schema=_PIECES)
+        encoder.forget()
 
     columns = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     return columns.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

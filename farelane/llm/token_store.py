@@ -69,6 +69,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, doc_id
                 row = [TaskContext.get().partitionId(), number, sum(counts), batch.column(0).slice(done, len(part)).to_pylist(), counts, [len(p) for p in planes], b"".join(planes)]
                 yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _CHUNK, strict=True)], schema=_CHUNK)
                 done, number = done + len(part), number + 1
+        encoder.forget()
 
     columns = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     tie = F.xxhash64("text")  # spreads rows that share a key

@@ -22,8 +22,10 @@ CACHED_WORDS = 250_000
 GROUP = 256
 
 
-#: Letters that normalisation leaves alone and that have one lower-case letter each.
-_EUROPEAN = re.compile("[A-Za-z\u00c0-\u012f\u0131-\u0148\u014a-\u017e]+").fullmatch
+#: A word of letters that normalisation leaves alone and that have one lower-case letter each, and signs behind it.
+_EUROPEAN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0148\u014a-\u017e]+)([!-/:-@\\[-`{-~]*)").fullmatch
+#: Endings of signs that are remembered.
+MAX_ENDINGS = 10_000
 #: Byte-level tokenizers write the bytes that are not printable Latin-1 as the signs from U+0100 on, in order.
 _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SIGNS = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN)}
@@ -49,10 +51,12 @@ class WordEncoder:
         self.by_word = bool(special) and not state["post_processor"] and (self.spaces or bool(removes))
         self.mark, self.mark_id = (special["content"], special["id"]) if special else ("", -1)
         self.marks = [t["content"] for t in state["added_tokens"]]
+        self.tokenize = self.library.model.tokenize
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.library.get_vocab_size())]
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
-        #: A comma or full stop behind a letter is a pre-token of its own when white space follows.
-        self.tails = {end: self.whole("a" + end)[len(self.whole("a")) :] for end in ",."}
+        #: Signs between a letter and white space are a pre-token of their own.
+        self.endings: dict[str, bytes] = {"": b""}
 
     def words(self, text: str) -> list[str] | None:
         """Parts of a text that can be encoded on their own, or None if the text must stay whole."""
@@ -79,16 +83,22 @@ class WordEncoder:
             word = word.lower()
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
-        return b"".join([t.id.to_bytes(4, "little") for t in self.library.model.tokenize("\u0120" + word if self.spaces else word)])
+        return b"".join([self.id_bytes[t.id] for t in self.tokenize("\u0120" + word if self.spaces else word)])
+
+    def _ending(self, signs: str) -> bytes:
+        if signs not in self.endings:
+            if len(self.endings) > MAX_ENDINGS:
+                self.endings = {"": b""}
+            self.endings[signs] = self.whole("a" + signs)[len(self.whole("a")) :]
+        return self.endings[signs]
 
     def learn(self, words: Iterable[str]) -> None:
         """Remember the ids of these words; None for a word that can't be encoded alone."""
         plain, texts = [], []
         for word in words:
-            bare, end = (word[:-1], word[-1]) if word[-1:] in self.tails else (word, "")
-            if bare.isalpha() and _EUROPEAN(bare):
-                ids = self.known.get(bare) or self._letters(bare)
-                self.known[word] = ids + self.tails[end] if end else ids
+            if split := _EUROPEAN(word):
+                letters, signs = split.groups()
+                self.known[word] = (signs and self.known.get(letters) or self._letters(letters)) + self._ending(signs)
             elif self.alone(word):
                 plain.append(word)
                 texts.append(" " + word if self.spaces and word[:1] != "\n" else word)
@@ -110,18 +120,26 @@ class WordEncoder:
         ids = [self.known[word] for word in words]
         return [None if x is None else len(x) // 4 for x in ids]
 
+    def forget(self) -> None:
+        """Give up the memory of the words met so far; worker processes outlive their tasks."""
+        self.known, self.older = {}, {}
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids, in order."""
         split = [self.words(text) for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.older, self.known = self.known, {}
-        new = set().union(*filter(None, split)).difference(self.known)
-        again = new.intersection(self.older)
+        find = self.known.get
+        found = [None if words is None else list(map(find, words)) for words in split]
+        partly = [(ids, words, [i for i, x in enumerate(ids) if x is None]) for ids, words in zip(found, split, strict=True) if ids and None in ids]
+        missing = {words[i] for _, words, places in partly for i in places}
+        again = missing.intersection(self.older)
         self.known.update(zip(again, map(self.older.__getitem__, again)))
-        self.learn(new - again)
-        find = self.known.__getitem__
-        for text, words in zip(texts, split, strict=True):
-            ids = None if words is None else list(map(find, words))
+        self.learn(missing - again)
+        for ids, words, places in partly:
+            for i in places:
+                ids[i] = find(words[i])
+        for text, ids in zip(texts, found, strict=True):
             if ids is None or None in ids:
                 yield self.whole(text)
             else:
