@@ -11,7 +11,9 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from farelane.operators import model
-from farelane.operators.features import FEATURE_COLUMNS
+from farelane.operators.features import FEATURE_COLUMNS, daily_ml_features
+from farelane.plans import jobs
+from tests.builders import silver
 
 FEATURE_SCHEMA = (
     "TRIP_DATE date, DAILY_REVENUE_USD double, TRIP_COUNT bigint, DAY_OF_WEEK int, IS_WEEKEND int, "
@@ -119,3 +121,31 @@ def test_walk_forward_never_sees_its_own_days(spark):
         history = labelled.where(F.col("TRIP_DATE") < F.lit(r.FOLD_WEEK)).count()
         assert history >= 28
         assert r.prediction_calibrated == int(r.P_DROP >= 0.30)
+
+
+def test_days_with_nan_amounts_keep_their_label_and_can_be_scored(spark):
+    """One trip with a NaN total spoils the features of several days, but none of them is left out."""
+    days = []
+    for i in range(40):
+        at = dt.datetime(2025, 1, 6, 8) + dt.timedelta(days=i)
+        totals = [20.0 + (i * 7 % 5) * 6] * 3 + [float("nan")] * (i in (20, 37))
+        days += [{"METER_ENGAGED_AT": at, "minutes": 10, "TOTAL_CHARGE_AMOUNT_USD": total} for total in totals]
+    table = daily_ml_features(silver(spark, days)).checkpoint()
+    assert table.where("isnan(ROLLING_MEAN_7)").count() > 8
+    labelled = model.revenue_drop_label(table)
+    assert labelled.count() == table.count() - 1 == model.feature_vectors(labelled).count()
+    forecast = model.next_day_drop_forecast(table).collect()
+    assert len(forecast) == 1 and 0 <= forecast[0].P_DROP <= 1
+
+
+def test_model_job_reports_the_earliest_test_days(spark, scratch):
+    days = planted_days(spark, 220)
+    jobs.write_mart(days, f"{scratch}/features", "parquet")
+    run = jobs.ml_job(spark, f"{scratch}/features")
+    scored = {r.TRIP_DATE: r for r in run.scored.collect()}
+    report = run.report.collect()
+    assert len(scored) > 30 and [r.TRIP_DATE for r in report] == sorted(scored)[:30]
+    for r in report:
+        assert r.P_DROP == scored[r.TRIP_DATE].probability[1] and r.TARGET == scored[r.TRIP_DATE].TARGET
+        assert r.prediction_calibrated == int(r.P_DROP >= 0.30)
+    assert run.auc.first().AUC > 0.9

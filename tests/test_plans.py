@@ -56,3 +56,10 @@ def test_no_python_evaluation(silver, mart):
 def test_next_pickup_window_is_sliced(silver):
     plan = plan_of(recommend.next_pickup_recommendation(silver))
     assert "_slice" in plan
+
+
+def test_next_pickup_reads_trips_once(silver):
+    mart = recommend.next_pickup_recommendation(silver)
+    mart.collect()
+    final = plan_of(mart).split("Initial Plan")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
