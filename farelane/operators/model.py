@@ -9,10 +9,11 @@ passes of boosting never recompute it from trips.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import and_
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -20,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.operators.boosting import drop_probabilities
+
 # Model inputs, in vector order.
 FEATURES = [
     "TRIP_COUNT",
@@ -41,6 +44,7 @@ ALERT_THRESHOLD = 0.30
 GBT_ITERATIONS = 60
 GBT_DEPTH = 5
 SEED = 42
+FITS_PER_CORE = 4  # partitions of a backtest's weeks for each core
 
 
 def revenue_drop_label(features: DataFrame) -> DataFrame:
@@ -214,24 +218,26 @@ def next_day_drop_forecast(features: DataFrame, seed: int = SEED) -> DataFrame:
     )
 
 
-def walk_forward_backtest(
-    labelled: DataFrame,
-    min_history: int = 28,
-    seed: int = SEED,
-    parallelism: int = 8,
-) -> DataFrame:
+def walk_forward_backtest(labelled: DataFrame, min_history: int = 28) -> DataFrame:
     """Score each Monday-start week with a model trained only on earlier days.
 
     A week is scored when it has labelled days and at least ``min_history``
-    earlier labelled days holding both classes. Folds are independent, so
-    their fits are submitted from a small thread pool, as MLlib's own
-    model-selection tools do; each fit is a distributed Spark job.
+    earlier labelled days holding both classes. Each such week is brought
+    together with the days before it, one row per day, and fitted and scored in
+    one task; the weeks run side by side. The models are those of
+    :func:`fit_drop_model`.
     Returns FOLD_WEEK, TRIP_DATE, P_DROP, prediction_calibrated and TARGET.
     """
-    weeks = labelled.withColumn("FOLD_WEEK", F.to_date(F.date_trunc("week", "TRIP_DATE")))
-    w = Window.orderBy("FOLD_WEEK").rowsBetween(Window.unboundedPreceding, -1)
-    history = (
-        weeks.groupBy("FOLD_WEEK")
+    days = class_weights(without_nan(labelled)).select(
+        F.to_date(F.date_trunc("week", "TRIP_DATE")).alias("_week"),
+        "TRIP_DATE",
+        "TARGET",
+        "class_weight",
+        F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features"),
+    )
+    w = Window.orderBy("_week").rowsBetween(Window.unboundedPreceding, -1)
+    folds = (
+        days.groupBy("_week")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("TARGET").alias("_pos"))
         .withColumns({"_before": F.sum("_n").over(w), "_pos_before": F.sum("_pos").over(w)})
         .where(
@@ -239,30 +245,28 @@ def walk_forward_backtest(
             & (F.col("_pos_before") > 0)
             & (F.col("_pos_before") < F.col("_before"))
         )
+        .select(F.col("_week").alias("FOLD_WEEK"))
     )
-    folds = [r["FOLD_WEEK"] for r in history.select("FOLD_WEEK").orderBy("FOLD_WEEK").collect()]
-
-    def score_week(week):
-        train = weeks.where(F.col("FOLD_WEEK") < F.lit(week)).drop("FOLD_WEEK")
-        test = weeks.where(F.col("FOLD_WEEK") == F.lit(week))
-        model = fit_drop_model(train, seed)
-        p = vector_to_array(F.col("probability"))[1]
-        return model.transform(without_nan(test)).select(
-            "FOLD_WEEK",
-            "TRIP_DATE",
-            p.alias("P_DROP"),
-            (p >= F.lit(ALERT_THRESHOLD)).cast("int").alias("prediction_calibrated"),
-            "TARGET",
+
+    def score_week(fold: pd.DataFrame) -> pd.DataFrame:
+        fold = fold.sort_values("TRIP_DATE")
+        own = fold["_week"] == fold["FOLD_WEEK"]
+        known, asked = fold[~own], fold[own]
+        p = drop_probabilities(
+            np.stack(known["features"]),
+            known["TARGET"].to_numpy(float),
+            known["class_weight"].to_numpy(),
+            np.stack(asked["features"]),
+            GBT_ITERATIONS,
+            GBT_DEPTH,
         )
+        return asked[["FOLD_WEEK", "TRIP_DATE", "TARGET"]].assign(P_DROP=p)
 
-    if not folds:
-        return weeks.select(
-            "FOLD_WEEK",
-            "TRIP_DATE",
-            F.lit(None).cast("double").alias("P_DROP"),
-            F.lit(None).cast("int").alias("prediction_calibrated"),
-            "TARGET",
-        ).limit(0)
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(score_week, folds))
-    return reduce(DataFrame.unionByName, parts)
+    # A set number of partitions, as these few rows would otherwise be joined into one task.
+    tasks = FITS_PER_CORE * labelled.sparkSession.sparkContext.defaultParallelism
+    histories = days.join(F.broadcast(folds), F.col("_week") <= F.col("FOLD_WEEK")).repartition(tasks, "FOLD_WEEK")
+    scored = histories.groupBy("FOLD_WEEK").applyInPandas(
+        score_week, "FOLD_WEEK date, TRIP_DATE date, TARGET int, P_DROP double"
+    )
+    alert = (F.col("P_DROP") >= F.lit(ALERT_THRESHOLD)).cast("int").alias("prediction_calibrated")
+    return scored.select("FOLD_WEEK", "TRIP_DATE", "P_DROP", alert, "TARGET")

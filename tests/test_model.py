@@ -123,6 +123,28 @@ def test_walk_forward_never_sees_its_own_days(spark):
         assert r.prediction_calibrated == int(r.P_DROP >= 0.30)
 
 
+def test_backtest_gives_the_probabilities_of_the_drop_model(spark):
+    """Every week's scores equal those of an MLlib fit on the days before it, in a fixed number of jobs."""
+    rng = random.Random(5)
+    days = planted_days(spark, 120).toPandas()
+    for name in ("REV_LAG_1", "REV_LAG_7", "DELTA_1", "DELTA_PCT_1", "ROLLING_MEAN_7", "ROLLING_STD_7"):
+        days[name] = [rng.choice([0.0, rng.gauss(0, 9), rng.gauss(0, 9)]) for _ in range(len(days))]  # made up for the test
+    days["TARGET"] = [int(rng.random() < 0.3) for _ in range(len(days))]
+    labelled = spark.createDataFrame(days, f"{FEATURE_SCHEMA}, TARGET int").coalesce(1).checkpoint()
+    spark.sparkContext.setJobGroup("backtest", "count the jobs")
+    out = model.walk_forward_backtest(labelled).collect()
+    spark.sparkContext.setJobGroup("others", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("backtest")) < 20
+    weeks = sorted({r.FOLD_WEEK for r in out})
+    assert len(weeks) == 14 and len(out) == 120 - 28
+    for week in (weeks[0], weeks[-1]):
+        fitted = model.fit_drop_model(labelled.where(F.col("TRIP_DATE") < F.lit(week)))
+        expected = {r.TRIP_DATE: r.probability[1] for r in model.score_days(fitted, labelled).collect()}
+        for r in out:
+            if r.FOLD_WEEK == week:
+                assert r.P_DROP == pytest.approx(expected[r.TRIP_DATE], abs=1e-9)
+
+
 def test_days_with_nan_amounts_keep_their_label_and_can_be_scored(spark):
     """One trip with a NaN total spoils the features of several days, but none of them is left out."""
     days = []
