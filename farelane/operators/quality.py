@@ -23,21 +23,29 @@ CHARGE_PARTS = (
 )
 #: Copies of one repeated trip that one task writes at most.
 COPIES_PER_TASK = 100_000
+#: Tasks that compare whole rows, for each partition of the input.
+TASKS_PER_PARTITION = 16
+
+
+def identical_rows(df: DataFrame, count: str) -> DataFrame:
+    """Each distinct row once, with the number of its copies as ``count``.
+
+    Nearly all trips differ, so counting them before the shuffle would hold
+    every row of an input partition in memory and save nothing. Rows are
+    shuffled first, into partitions that grow in number with the input and so
+    stay small. Of a row's copies only one is held.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    tasks = TASKS_PER_PARTITION * df.rdd.getNumPartitions()
+    return df.repartition(tasks, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias(count))
 
 
 def duplicate_trip_rows(df: DataFrame) -> DataFrame:
     """Distinct rows occurring at least twice, with OCCURRENCES.
 
-    Rows are equal when every column is equal, NULL matching NULL. The
-    grouped count is partially aggregated, so a row repeated very often is
-    collapsed before the shuffle.
+    Rows are equal when every column is equal, NULL matching NULL.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    return (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("OCCURRENCES"))
-        .where(F.col("OCCURRENCES") > 1)
-    )
+    return identical_rows(df, "OCCURRENCES").where(F.col("OCCURRENCES") > 1)
 
 
 def silver_anomaly_summary(silver: DataFrame) -> DataFrame:
@@ -48,8 +56,7 @@ def silver_anomaly_summary(silver: DataFrame) -> DataFrame:
     distinct rows). Identical rows share every flag, so all counts come from
     one grouping of identical rows followed by a global sum.
     """
-    cols = [F.col(f"`{c}`") for c in silver.columns]
-    grouped = silver.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = identical_rows(silver, "_n")
 
     def weighted(cond):
         return F.sum(F.when(cond, F.col("_n")).otherwise(F.lit(0)))
