@@ -147,7 +147,7 @@ def distinct_trips_with_faults(silver: DataFrame) -> DataFrame:
         "NULL_DURATION": F.col(DURATION).isNull(),
     }
     faults = F.array_compact(F.array(*[F.when(found, F.lit(name)) for name, found in checks.items()]))
-    distinct = silver.groupBy(*SILVER_COLUMNS).agg(F.count(F.lit(1)).alias("COPIES"))
+    distinct = identical_rows(silver.select(*SILVER_COLUMNS), "COPIES")
     return distinct.select(*SILVER_COLUMNS, faults.alias("FAULTS"), "COPIES")
 
 
