@@ -141,25 +141,6 @@ FAST_PICKUP_MINUTES = 5
 _MAX_SLICE_SECONDS = 1800
 
 
-def _order_key(offset_us, dropoff_us, zone):
-    """(pickup offset in slice, drop-off, zone) packed into one decimal(38, 0).
-
-    Ordering the packed key equals ordering the triple with NULLs lowest,
-    as the window does, so the last trip of a slice is found by
-    ``max_by`` in a hash aggregate instead of by sorting trips. The
-    offset is below 1800 s in microseconds (< 2**31), the drop-off shifted
-    to 1..2**62 and the zone to 1..2**32: 126 bits, within 38 digits.
-    """
-    dec = "decimal(38,0)"
-    d_key = F.coalesce(dropoff_us + F.lit(2**61 + 1), F.lit(0)).cast(dec)
-    z_key = F.coalesce(zone.cast("long") + F.lit(2**31 + 1), F.lit(0)).cast(dec)
-    return (
-        F.coalesce(offset_us, F.lit(0)).cast(dec) * F.expr(f"CAST({2**95} AS DECIMAL(38,0))")
-        + d_key * F.lit(2**33).cast(dec)
-        + z_key
-    ).cast(dec)
-
-
 def next_pickup_gaps(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
     """Idle seconds from each drop-off to the next pickup among trips ending alike.
 
@@ -179,10 +160,9 @@ def next_pickup_gaps(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
       is cut into slices of ``slice_seconds`` of pickup time and the window
       runs per (group, slice).
     * Boundaries: only the last trip of a slice lacks a successor there; it
-      is the first trip of the group's next non-empty slice. Each slice's
-      first pickup and last trip come from a hash aggregate (the last trip by
-      ``max_by`` over a packed order key), and a second window over that
-      small table pairs each slice with the next.
+      is the first trip of the group's next non-empty slice. A window over the
+      slices' first pickups finds it, and it joins the slice as a closing row
+      behind all trips, so that one pass over the trips gives every gap.
     """
     if not 0 < slice_seconds <= _MAX_SLICE_SECONDS:
         raise ValueError(f"slice_seconds must be in 1..{_MAX_SLICE_SECONDS}")
@@ -206,46 +186,28 @@ def next_pickup_gaps(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
         F.unix_timestamp("_d").alias("_d_s"),
         "_p",
         "_d",
-        slice_id.alias("_slice"),
-        _order_key(p_us - slice_id * F.lit(slice_us), epoch_micros("_d"), F.col(PICKUP_ZONE)).alias("_key"),
+        F.floor(epoch_micros("_p") / F.lit(slice_us)).alias("_slice"),
     )
-    order = [F.col("_p").asc_nulls_first(), F.col("_d").asc_nulls_first(), F.col(PICKUP_ZONE).asc_nulls_first()]
+    # The filter is always true. It keeps all columns of the grouping above in
+    # use, so that both branches read the same ones and share it.
+    firsts = trips.where(F.col("_copies") > 0).groupBy(*group, "_slice").agg(F.min("_p_s").alias("_first_p_s"))
+    across = Window.partitionBy(*group).orderBy(F.col("_slice").asc_nulls_first())
+    closing = firsts.select(*group, "_slice", F.lead("_first_p_s").over(across).alias("_p_s"), F.lit(True).alias("_closing"))
+    rows = trips.withColumn("_closing", F.lit(False)).unionByName(closing, allowMissingColumns=True)
+    order = ["_closing", *(F.col(c).asc_nulls_first() for c in ("_p", "_d", PICKUP_ZONE))]
     in_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
-    with_next = trips.withColumn("_next_p_s", F.lead("_p_s").over(in_slice))
+    with_next = rows.withColumns({"_next_p_s": F.lead("_p_s").over(in_slice), "_last": F.lead("_closing").over(in_slice)})
     twin = F.struct(
         (F.col("_p_s") - F.col("_d_s")).alias("_gap_s"), (F.col("_copies") - 1).alias("_n")
     )
     following = F.struct(
         (F.col("_next_p_s") - F.col("_d_s")).alias("_gap_s"), F.lit(1).cast("long").alias("_n")
     )
-    inner = (
-        with_next.select(
-            *group,
-            PICKUP_ZONE,
-            F.inline(
-                F.array(
-                    F.when(F.col("_copies") > 1, twin),
-                    F.when(F.col("_next_p_s").isNotNull(), following),
-                )
-            ),
-        )
-        .where(F.col("_n").isNotNull())
-    )
-    # The filter is always true. It keeps _copies among the columns, so that both
-    # branches read the same ones and share the grouping above.
-    ends = trips.where(F.col("_copies") > 0).groupBy(*group, "_slice").agg(
-        F.min("_p_s").alias("_first_p_s"),
-        F.max_by(PICKUP_ZONE, "_key").alias("_last_zone"),
-        F.max_by("_d_s", "_key").alias("_last_d_s"),
-    )
-    across = Window.partitionBy(*group).orderBy(F.col("_slice").asc_nulls_first())
-    boundary = ends.withColumn("_next_first_p_s", F.lead("_first_p_s").over(across)).select(
-        *group,
-        F.col("_last_zone").alias(PICKUP_ZONE),
-        (F.col("_next_first_p_s") - F.col("_last_d_s")).alias("_gap_s"),
-        F.lit(1).cast("long").alias("_n"),
+    gaps = F.array(
+        F.when(F.col("_copies") > 1, twin),
+        F.when(F.col("_next_p_s").isNotNull() | F.col("_last"), following),
     )
-    return inner.unionByName(boundary)
+    return with_next.where(~F.col("_closing")).select(*group, PICKUP_ZONE, F.inline(gaps)).where(F.col("_n").isNotNull())
 
 
 def next_pickup_recommendation(silver: DataFrame, slice_seconds: int = 600) -> DataFrame:
