@@ -92,6 +92,8 @@ def odd_dir(spark, sf0001, tmp_path_factory):
     feed.append(feed[3])  # a redelivered message
     feed.append((2000, base + dt.timedelta(days=3), *_raw_row(base, minutes=None)))
     spark.createDataFrame(feed, FEED_SCHEMA).write.parquet(os.path.join(folder, "trip_feed.parquet"))
+    # Some of the feed's trips, as the publisher releases them later.
+    spark.createDataFrame([r[2:] for r in feed[:12]], RAW_TRIP_SCHEMA).write.parquet(os.path.join(folder, "trip_feed_published.parquet"))
 
     zones = os.path.join(sf0001, "taxi_zones.parquet")
     if os.path.isdir(zones):
