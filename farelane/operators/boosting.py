@@ -57,7 +57,7 @@ def tree_values(binned: np.ndarray, target: np.ndarray, weights: np.ndarray, bin
         whole, left = left[..., -1:], left[..., :-1]
         right = whole - left
         if impurity is None:
-            impurity = _impurity(*whole[1:, :, 0, 0])
+            impurity = _impurity(*(left + right)[1:, :, 0, 0])  # summed as MLlib does, to the last digit
         with np.errstate(divide="ignore", invalid="ignore"):
             sides = [_impurity(*left[1:]), _impurity(*right[1:])]
             gain = impurity[:, None, None] - left[1] / whole[1] * sides[0] - right[1] / whole[1] * sides[1]
