@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,6 +39,19 @@ def test_word_by_word_ids_equal_the_library(name, texts):
         assert np.frombuffer(got, "<u4").tolist() == ids(encoder.library, text), repr(text)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_column_looks_each_distinct_word_up_once(name, monkeypatch):
+    encoder, asked = WordEncoder(path(name)), []
+    look_up = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda words: asked.extend(words) or look_up(words))
+    texts = ["left out", "one two, one two", "", "a\n\n\nb", "two one\none", "stop<|endoftext|>"] * 20
+    column = pa.array(texts, pa.large_string()).slice(1)
+    got = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(column)]
+    assert got == [ids(encoder.library, text) for text in texts[1:]]
+    assert len(asked) == len(set(asked)) and {"two,", "one"} < set(asked)
+    assert list(encoder.encode([])) == []
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_counts_equal_the_library(docs, rows, name):
     library = Tokenizer.from_file(path(name))
