@@ -194,21 +194,21 @@ MART_FORMATS = {
 
 
 def gold_marts(silver: DataFrame, cube: TripSource) -> dict[str, DataFrame]:
-    """The fourteen marts: twelve from the trip cube, two from trip rows."""
+    """The fourteen marts: two from trip rows, which take longest and so are written first, and twelve from the trip cube."""
     return {
+        "next_pickup_recommendation": recommend.next_pickup_recommendation(silver),
+        "tip_profile": facts.tip_profile(silver),
         "trip_fact_daily": facts.trip_fact_daily(cube),
         "trip_fact_hourly": facts.trip_fact_hourly(cube),
         "zone_demand_hourly": facts.zone_demand_hourly(cube),
         "fleet_supply_demand": facts.fleet_supply_demand(cube),
         "shift_change_uplift": facts.shift_change_uplift(cube),
-        "tip_profile": facts.tip_profile(silver),
         "demand_volatility_daily": volatility.demand_volatility_daily(cube),
         "demand_volatility_hourly": volatility.demand_volatility_hourly(cube),
         "revenue_volatility_daily": volatility.revenue_volatility_daily(cube),
         "revenue_volatility_weekly": volatility.revenue_volatility_weekly(cube),
         "airport_revenue_per_hour": recommend.airport_revenue_per_hour(cube),
         "driver_cheat_sheet": recommend.driver_cheat_sheet(cube),
-        "next_pickup_recommendation": recommend.next_pickup_recommendation(silver),
         "daily_ml_features": features.daily_ml_features(cube),
     }
 

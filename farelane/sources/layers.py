@@ -122,7 +122,8 @@ def write_table(spec: TableSpec, path: str) -> Written:
     observation = Observation(f"rows_{uuid.uuid4().hex}")
     data = spec.df
     if spec.partition_by and spec.cluster_partitions:
-        data = data.repartition(*spec.partition_by)
+        # With a number given, Spark doesn't merge small partitions: one task would write all folders one by one.
+        data = data.repartition(data.sparkSession.sparkContext.defaultParallelism, *spec.partition_by)
     data = data.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = data.write.mode("errorifexists")
     if spec.partition_by:

@@ -124,3 +124,11 @@ def test_reading_a_layer_never_written(spark, scratch):
 
     with pytest.raises(FileNotFoundError):
         read_layer(spark, os.path.join(scratch, "nothing"))
+
+
+def test_date_folders_have_one_file_each_written_by_several_tasks(spark, scratch):
+    days = spark.range(400).selectExpr("date_add(date'2025-01-01', int(id % 40)) AS TRIP_DATE", "id")
+    write_layer(days, scratch, "parquet", ("TRIP_DATE",), cluster_partitions=True)
+    files = glob.glob(f"{scratch}/v*/TRIP_DATE=*/part-*")
+    assert len(files) == 40 and len({os.path.dirname(f) for f in files}) == 40
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
